@@ -1,11 +1,14 @@
 """Hexagonal cell ids (H3, version 3) as Spark column expressions.
 
 ``with_cell`` bins a (latitude, longitude) pair into its cell at a resolution
-and renders the 64-bit id as 15 lower-case hex digits.  The whole computation
-is built-in arithmetic (trigonometry, rounding, integer steps and lookups into
-small literal arrays), so it runs inside whole-stage codegen with no Python
-worker.  Each step lands in its own projection; that keeps the optimizer from
-inlining the long chain of intermediate values into every later reference.
+and renders the 64-bit id as 15 lower-case hex digits.  The computation is
+built-in arithmetic only (trigonometry, rounding, integer steps and lookups
+into small literal arrays), so it runs in the JVM with no Python worker.
+
+Each step lands in its own projection.  That keeps the optimizer from inlining
+the chain of intermediate values into every later reference, which would grow
+the expression tree geometrically.  Steps are written as SQL text so that
+building the plan costs one call per step instead of one per operator.
 
 A NULL, NaN or infinite coordinate gives a NULL cell.
 """
@@ -14,179 +17,180 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import prefer_compiled_methods
 from . import hexgrid as G
 
 _counter = itertools.count()
 
 
-def _lits(values) -> Column:
-    return F.array(*[F.lit(v) for v in values])
+def _array(values) -> str:
+    values = list(values)
+    if any(isinstance(v, float) for v in values):
+        return "array(" + ", ".join(f"CAST({float(v)!r} AS DOUBLE)" for v in values) + ")"
+    return "array(" + ", ".join(f"{int(v)}L" for v in values) + ")"
 
 
-def _pick(values, idx: Column) -> Column:
-    """values[idx] for a literal list and a 0-based integer column."""
-    return F.element_at(_lits(values), (idx + F.lit(1)).cast("int"))
+def _pick(values, idx: str) -> str:
+    """values[idx] for a literal list and a 0-based integer expression."""
+    return f"element_at({_array(values)}, CAST(({idx}) + 1 AS INT))"
 
 
-def _pos_angle(a: Column) -> Column:
+def _pos_angle(a: str) -> str:
     """Bring an angle in (-2pi, 4pi) into [0, 2pi)."""
-    b = F.when(a < 0, a + G.TWO_PI).otherwise(a)
-    return F.when(b >= G.TWO_PI, b - G.TWO_PI).otherwise(b)
+    two_pi = repr(G.TWO_PI)
+    b = f"(CASE WHEN ({a}) < 0 THEN ({a}) + {two_pi} ELSE ({a}) END)"
+    return f"(CASE WHEN {b} >= {two_pi} THEN {b} - {two_pi} ELSE {b} END)"
+
 
+# ccw order of the six non-centre digits, and each digit's place in it, packed
+# four bits per entry so a turn is shifts and masks rather than a lookup.
+_CYCLE = (G.DIGIT_K, G.DIGIT_IK, G.DIGIT_I, G.DIGIT_IJ, G.DIGIT_J, G.DIGIT_JK)
+_CYCLE_PACKED = sum(d << (4 * n) for n, d in enumerate(_CYCLE))
+_PLACE_PACKED = sum(n << (4 * d) for n, d in enumerate(_CYCLE))
 
-def _finite(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
+def _turn(digit: str, turns: str) -> str:
+    """Digit after ``turns`` 60-degree ccw turns; 0 and 7 stay put."""
+    place = f"((shiftright({_PLACE_PACKED}L, 4 * ({digit})) & 15) + ({turns}))"
+    return (f"(CASE WHEN ({digit}) = 0 OR ({digit}) = 7 THEN ({digit}) "
+            f"ELSE CAST(shiftright({_CYCLE_PACKED}L, 4 * CAST(pmod({place}, 6) AS INT)) & 15 AS INT) END)")
 
-def _round7(n: Column) -> Column:
+
+def _round7(n: str) -> str:
     """round(n / 7) for an integer n; n/7 is never exactly half-way."""
-    return F.floor((n + F.lit(3)) / F.lit(7)).cast("long")
-
-
-def _face_plane(df: DataFrame, lat: str, lng: str, res: int, p: str) -> DataFrame:
-    """Add the nearest face and the point's lattice (i, j) on it at ``res``."""
-    latc, lngc = F.col(lat).cast("double"), F.col(lng).cast("double")
-    ok = _finite(latc) & _finite(lngc)
-    df = df.withColumns({
-        p + "la": F.when(ok, F.radians(latc)),
-        p + "lo": F.when(ok, F.radians(lngc)),
-    })
-    la, lo = F.col(p + "la"), F.col(p + "lo")
-    df = df.withColumns({
-        p + "x": F.cos(la) * F.cos(lo),
-        p + "y": F.cos(la) * F.sin(lo),
-        p + "z": F.sin(la),
-    })
-    x, y, z = F.col(p + "x"), F.col(p + "y"), F.col(p + "z")
-    nearest = F.least(*[
-        F.struct(
-            ((x - fx) * (x - fx) + (y - fy) * (y - fy) + (z - fz) * (z - fz)).alias("d"),
-            F.lit(f).alias("f"),
-        )
-        for f, (fx, fy, fz) in enumerate(G.FACE_XYZ)
-    ])
-    df = df.withColumn(p + "near", F.when(la.isNotNull(), nearest))
-    face = F.col(p + "near.f")
-    df = df.withColumns({
-        p + "face": face,
-        p + "sqd": F.col(p + "near.d"),
-        p + "cla": _pick([c[0] for c in G.FACE_CENTER], face),
-        p + "clo": _pick([c[1] for c in G.FACE_CENTER], face),
-        p + "caz": _pick(list(G.FACE_I_AXIS_AZIMUTH), face),
-    })
-    cla, clo, caz = F.col(p + "cla"), F.col(p + "clo"), F.col(p + "caz")
-    bearing = F.atan2(
-        F.cos(la) * F.sin(lo - clo),
-        F.cos(cla) * F.sin(la) - F.sin(cla) * F.cos(la) * F.cos(lo - clo),
+    return f"CAST(floor((({n}) + 3) / 7.0D) AS BIGINT)"
+
+
+def _steps(df: DataFrame, steps: list[dict[str, str]]) -> DataFrame:
+    for step in steps:
+        df = df.withColumns({name: F.expr(sql) for name, sql in step.items()})
+    return df
+
+
+def _face_plane_steps(lat: str, lng: str, res: int, p: str) -> list[dict[str, str]]:
+    """Steps adding the nearest face and the point's lattice (i, j) at ``res``."""
+    la, lo = p + "la", p + "lo"
+    ok = " AND ".join(
+        f"{c} IS NOT NULL AND NOT isnan({c}) AND abs({c}) != double('infinity')"
+        for c in (f"CAST(`{lat}` AS DOUBLE)", f"CAST(`{lng}` AS DOUBLE)")
     )
-    theta = _pos_angle(caz - _pos_angle(bearing))
-    if res % 2 == 1:
-        theta = _pos_angle(theta - G.ODD_RES_ROTATION)
-    df = df.withColumns({
-        p + "ang": F.acos(F.lit(1.0) - F.col(p + "sqd") / 2),
-        p + "th": theta,
-    })
-    radius = F.tan(F.col(p + "ang")) / G.RES0_UNIT_GNOMONIC
-    for _ in range(res):
-        radius = radius * G.SQRT7
-    small = F.col(p + "ang") < 1e-16
-    df = df.withColumns({
-        p + "px": F.when(small, 0.0).otherwise(radius * F.cos(F.col(p + "th"))),
-        p + "py": F.when(small, 0.0).otherwise(radius * F.sin(F.col(p + "th"))),
-    })
-    # Nearest lattice point, by cube rounding in the 60-degree axial system.
-    jj = F.col(p + "py") / G.SQRT3_2
-    ii = F.col(p + "px") + jj / 2
-    df = df.withColumns({p + "q": ii - jj, p + "r": jj})
-    q, r = F.col(p + "q"), F.col(p + "r")
-    s = -q - r
-    df = df.withColumns({p + "rq": F.round(q), p + "rr": F.round(r), p + "rs": F.round(s)})
-    rq, rr, rs = F.col(p + "rq"), F.col(p + "rr"), F.col(p + "rs")
-    dq, dr, ds = F.abs(rq - q), F.abs(rr - r), F.abs(rs - s)
-    q_fix = (dq > dr) & (dq > ds)
-    r_fix = ~q_fix & (dr > ds)
-    fq = F.when(q_fix, -rr - rs).otherwise(rq)
-    fr = F.when(r_fix, -rq - rs).otherwise(rr)
-    df = df.withColumns({p + "fq": fq.cast("long"), p + "fr": fr.cast("long")})
-    return df.withColumns({
-        p + "i": F.col(p + "fq") + F.col(p + "fr"),
-        p + "j": F.col(p + "fr"),
-    })
-
-
-def _index_from_lattice(df: DataFrame, res: int, p: str, out: str) -> DataFrame:
-    """Turn (face, i, j) at ``res`` into the hex id string column ``out``."""
-    i, j = F.col(p + "i"), F.col(p + "j")
+    # Squared chord distance to every face centre; the nearest face is the
+    # first one at the minimum, as plain doubles (no per-row structs).
+    dist = {
+        f"{p}d{f}": f"({p}x - {fx!r}) * ({p}x - {fx!r}) + ({p}y - {fy!r}) * ({p}y - {fy!r})"
+                    f" + ({p}z - {fz!r}) * ({p}z - {fz!r})"
+        for f, (fx, fy, fz) in enumerate(G.FACE_XYZ)
+    }
+    nearest = "CASE " + " ".join(f"WHEN {p}d{f} = {p}sqd THEN {f}" for f in range(20)) + " END"
+    cla, clo, caz = p + "cla", p + "clo", p + "caz"
+    bearing = (f"atan2(cos({la}) * sin({lo} - {clo}), "
+               f"cos({cla}) * sin({la}) - sin({cla}) * cos({la}) * cos({lo} - {clo}))")
+    odd_shift = G.ODD_RES_ROTATION if res % 2 == 1 else 0.0
+    radius = f"tan({p}ang) / {G.RES0_UNIT_GNOMONIC!r}" + f" * {G.SQRT7!r}" * res
+    small = f"{p}ang < 1e-16"
+    q, r = p + "q", p + "r"
+    rq, rr, rs = p + "rq", p + "rr", p + "rs"
+    dq, dr, ds = f"abs({rq} - {q})", f"abs({rr} - {r})", f"abs({rs} - (-{q} - {r}))"
+    q_fix = f"({dq} > {dr} AND {dq} > {ds})"
+    r_fix = f"(NOT {q_fix} AND {dr} > {ds})"
+    return [
+        {la: f"CASE WHEN {ok} THEN radians(CAST(`{lat}` AS DOUBLE)) END",
+         lo: f"CASE WHEN {ok} THEN radians(CAST(`{lng}` AS DOUBLE)) END"},
+        {p + "x": f"cos({la}) * cos({lo})", p + "y": f"cos({la}) * sin({lo})", p + "z": f"sin({la})"},
+        dist,
+        {p + "sqd": "least(" + ", ".join(dist) + ")"},
+        {p + "face": nearest},
+        {cla: _pick([c[0] for c in G.FACE_CENTER], f"{p}face"),
+         clo: _pick([c[1] for c in G.FACE_CENTER], f"{p}face"),
+         caz: _pick(G.FACE_I_AXIS_AZIMUTH, f"{p}face")},
+        {p + "ang": f"acos(1.0D - {p}sqd / 2)", p + "brg": bearing},
+        {p + "brg": _pos_angle(f"{p}brg")},
+        {p + "th": _pos_angle(f"{caz} - {p}brg")},
+        {p + "th": _pos_angle(f"{p}th - {odd_shift!r}")},
+        {p + "px": f"CASE WHEN {small} THEN 0.0D ELSE {radius} * cos({p}th) END",
+         p + "py": f"CASE WHEN {small} THEN 0.0D ELSE {radius} * sin({p}th) END"},
+        # Nearest lattice point, by cube rounding in the 60-degree axial system.
+        {q: f"{p}px + ({p}py / {G.SQRT3_2!r}) / 2 - {p}py / {G.SQRT3_2!r}", r: f"{p}py / {G.SQRT3_2!r}"},
+        {rq: f"round({q})", rr: f"round({r})", rs: f"round(-{q} - {r})"},
+        {p + "fq": f"CAST(CASE WHEN {q_fix} THEN -{rr} - {rs} ELSE {rq} END AS BIGINT)",
+         p + "fr": f"CAST(CASE WHEN {r_fix} THEN -{rq} - {rs} ELSE {rr} END AS BIGINT)"},
+        {p + "i": f"{p}fq + {p}fr", p + "j": f"{p}fr"},
+    ]
+
+
+def _index_steps(res: int, p: str, out: str) -> list[dict[str, str]]:
+    """Steps turning (face, i, j) at ``res`` into the hex id string ``out``."""
+    # Walk up one resolution at a time: the parent lattice point (a, b) and
+    # the digit of the child's offset from the parent's centre at this level.
+    walk: list[dict[str, str]] = []
+    i, j = p + "i", p + "j"
     for level in range(res, 0, -1):
         if level % 2 == 1:
-            a, b = _round7(3 * i - j), _round7(i + 2 * j)
-            ci, cj = 2 * F.col(p + "a") + F.col(p + "b"), 3 * F.col(p + "b") - F.col(p + "a")
+            a, b = _round7(f"3 * {i} - {j}"), _round7(f"{i} + 2 * {j}")
+            ci, cj = f"(2 * {p}a + {p}b)", f"(3 * {p}b - {p}a)"
         else:
-            a, b = _round7(2 * i + j), _round7(3 * j - i)
-            ci, cj = 3 * F.col(p + "a") - F.col(p + "b"), F.col(p + "a") + 2 * F.col(p + "b")
-        df = df.withColumns({p + "a": a, p + "b": b})
-        df = df.withColumns({
-            p + f"d{level}": F.pmod(4 * (i - ci) + 2 * (j - cj), F.lit(7)).cast("int"),
-        })
-        df = df.withColumns({p + "i": F.col(p + "a"), p + "j": F.col(p + "b")}).drop(p + "a", p + "b")
-        i, j = F.col(p + "i"), F.col(p + "j")
-    m = F.least(i, j, F.lit(0))
-    bi, bj, bk = i - m, j - m, -m
-    inside = i.isNotNull() & j.isNotNull() & F.col(p + "face").isNotNull() & (F.greatest(bi, bj, bk) <= 2)
-    df = df.withColumn(
-        p + "entry",
-        F.when(inside, _pick(G.face_lattice_table(), F.col(p + "face") * 27 + bi * 9 + bj * 3 + bk)),
-    )
-    entry = F.col(p + "entry")
-    base = F.floor(entry / 16).cast("long")
-    digits = [F.col(p + f"d{level}") for level in range(1, res + 1)]
-    lead = F.coalesce(*[F.when(d != 0, d) for d in digits], F.lit(0)) if digits else F.lit(0)
-    df = df.withColumns({
-        p + "base": base,
-        p + "cw": F.pmod(F.floor(entry / 8), F.lit(2)).cast("int"),
-        p + "rot": F.pmod(entry, F.lit(8)).cast("int"),
-        p + "pent": base.isin(*G.pentagon_bases()),
-        p + "lead": lead.cast("int"),
-    })
-    # A pentagon has no K sector: a leading K digit is first turned out of it,
-    # then each pentagon turn skips that sector again.
-    pre = F.when(
-        F.col(p + "pent") & (F.col(p + "lead") == G.DIGIT_K),
-        F.when(F.col(p + "cw") == 1, F.lit(5)).otherwise(F.lit(1)),
-    ).otherwise(F.lit(0))
-    df = df.withColumn(p + "pre", pre)
-    lead_after = _pick(G.rotation_table(), F.col(p + "pre") * 8 + F.col(p + "lead"))
-    pent_total = F.col(p + "pre") + _pick(G.pentagon_turn_table(), lead_after * 6 + F.col(p + "rot"))
-    df = df.withColumn(
-        p + "turns",
-        F.pmod(F.when(F.col(p + "pent"), pent_total).otherwise(F.col(p + "rot")), F.lit(6)),
-    )
-    value = F.lit((1 << 59) | (res << 52)) + F.col(p + "base") * F.lit(1 << 45)
+            a, b = _round7(f"2 * {i} + {j}"), _round7(f"3 * {j} - {i}")
+            ci, cj = f"(3 * {p}a - {p}b)", f"({p}a + 2 * {p}b)"
+        walk.append({p + "a": a, p + "b": b})
+        walk.append({p + f"d{level}": f"CAST(pmod(4 * ({i} - {ci}) + 2 * ({j} - {cj}), 7) AS INT)"})
+        walk.append({i: f"{p}a", j: f"{p}b"})
+    i, j = p + "i", p + "j"
+
+    def digit_at(level: int) -> str:
+        return f"{p}d{level}"
+
+    lead = "coalesce(" + ", ".join(
+        [f"CASE WHEN {digit_at(lv)} != 0 THEN {digit_at(lv)} END" for lv in range(1, res + 1)] + ["0"]
+    ) + ")"
+    m = f"least({i}, {j}, 0)"
+    inside = f"{i} IS NOT NULL AND {p}face IS NOT NULL AND greatest({i} - {m}, {j} - {m}, -{m}) <= 2"
+    index = f"{p}face * 27 + ({i} - {m}) * 9 + ({j} - {m}) * 3 - {m}"
+    entry = p + "entry"
+    pentagons = ", ".join(str(b) for b in G.pentagon_bases())
+    # A pentagon has no K sector: a leading K digit is first turned out of it
+    # (clockwise on the faces that need it), then each pentagon turn skips it.
+    pre = (f"CASE WHEN {p}base IN ({pentagons}) AND {p}lead = {G.DIGIT_K} "
+           f"THEN (CASE WHEN {p}cw = 1 THEN 5 ELSE 1 END) ELSE 0 END")
+    lead_after = _turn(f"{p}lead", f"{p}pre")
+    pent_total = f"{p}pre + {_pick(G.pentagon_turn_table(), f'({lead_after}) * 6 + {p}rot')}"
+    turns = f"pmod(CASE WHEN {p}pent THEN {pent_total} ELSE {p}rot END, 6)"
+    value = [f"{(1 << 59) | (res << 52)}L", f"{p}base * {1 << 45}L"]
     for level in range(1, 16):
         shift = 1 << (3 * (15 - level))
         if level <= res:
-            d = _pick(G.rotation_table(), F.col(p + "turns") * 8 + F.col(p + f"d{level}"))
-            value = value + d.cast("long") * F.lit(shift)
+            value.append(f"CAST({_turn(digit_at(level), f'{p}turns')} AS BIGINT) * {shift}L")
         else:
-            value = value + F.lit(7 * shift)
-    df = df.withColumn(out, F.when(F.col(p + "base") >= 0, F.lower(F.hex(value))))
-    return df
+            value.append(f"{7 * shift}L")
+    return walk + [
+        {entry: f"CASE WHEN {inside} THEN {_pick(G.face_lattice_table(), index)} END"},
+        {p + "base": f"CAST(floor({entry} / 16) AS BIGINT)",
+         p + "cw": f"CAST(pmod(floor({entry} / 8), 2) AS INT)",
+         p + "rot": f"CAST(pmod({entry}, 8) AS INT)",
+         p + "lead": lead},
+        {p + "pent": f"{p}base IN ({pentagons})", p + "pre": pre},
+        {p + "turns": turns},
+        {out: f"CASE WHEN {p}base >= 0 THEN lower(hex({' + '.join(value)})) END"},
+    ]
 
 
 def _drop_scratch(df: DataFrame, p: str) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(p)])
 
 
+def _prefix(tag: str) -> str:
+    return f"_{tag}{next(_counter)}_"
+
+
 def with_cell(df: DataFrame, lat: str, lng: str, out: str, res: int = 9) -> DataFrame:
     """Add ``out``: the resolution-``res`` cell of the point (lat, lng) in degrees."""
     if not 0 <= res <= 15:
         raise ValueError(f"resolution must be 0..15, got {res}")
-    p = f"_hx{next(_counter)}_"
-    df = _face_plane(df, lat, lng, res, p)
-    df = _index_from_lattice(df, res, p, out)
+    prefer_compiled_methods(df.sparkSession)
+    p = _prefix("hx")
+    df = _steps(df, _face_plane_steps(lat, lng, res, p) + _index_steps(res, p, out))
     return _drop_scratch(df, p)
 
 
@@ -197,32 +201,30 @@ def with_neighbor_points(df: DataFrame, lat: str, lng: str, out: str, res: int =
     Indexing these points gives the cells that share an edge with the point's
     cell (a pentagon has five; two of the points then fall in the same cell).
     """
-    p = f"_hn{next(_counter)}_"
-    df = _face_plane(df, lat, lng, res, p)
-    face = F.col(p + "face")
-    cla, clo, caz = F.col(p + "cla"), F.col(p + "clo"), F.col(p + "caz")
+    prefer_compiled_methods(df.sparkSession)
+    p = _prefix("hn")
+    df = _steps(df, _face_plane_steps(lat, lng, res, p))
+    cla, clo, caz = p + "cla", p + "clo", p + "caz"
     points = []
     for di, dj in G.NEIGHBOR_STEPS:
-        ni, nj = F.col(p + "i") + di, F.col(p + "j") + dj
-        x = ni - nj * 0.5
-        y = nj * G.SQRT3_2
-        theta = F.atan2(y, x) + (G.ODD_RES_ROTATION if res % 2 == 1 else 0.0)
-        dist = F.atan(F.sqrt(x * x + y * y) / (G.SQRT7**res) * G.RES0_UNIT_GNOMONIC)
-        bearing = caz - theta
-        plat = F.asin(F.sin(cla) * F.cos(dist) + F.cos(cla) * F.sin(dist) * F.cos(bearing))
-        plng = clo + F.atan2(
-            F.sin(bearing) * F.sin(dist) * F.cos(cla),
-            F.cos(dist) - F.sin(cla) * F.sin(plat),
-        )
-        points.append(F.struct(F.degrees(plat).alias("lat"), F.degrees(plng).alias("lng")))
-    df = df.withColumn(out, F.when(face.isNotNull(), F.array(*points)))
+        ni, nj = f"({p}i + {di})", f"({p}j + {dj})"
+        x, y = f"({ni} - {nj} * 0.5D)", f"({nj} * {G.SQRT3_2!r})"
+        rot = G.ODD_RES_ROTATION if res % 2 == 1 else 0.0
+        theta = f"(atan2({y}, {x}) + {rot!r})"
+        dist = f"atan(sqrt({x} * {x} + {y} * {y}) / {G.SQRT7 ** res!r} * {G.RES0_UNIT_GNOMONIC!r})"
+        bearing = f"({caz} - {theta})"
+        plat = f"asin(sin({cla}) * cos({dist}) + cos({cla}) * sin({dist}) * cos({bearing}))"
+        plng = (f"{clo} + atan2(sin({bearing}) * sin({dist}) * cos({cla}), "
+                f"cos({dist}) - sin({cla}) * sin({plat}))")
+        points.append(f"named_struct('lat', degrees({plat}), 'lng', degrees({plng}))")
+    df = df.withColumn(out, F.expr(f"CASE WHEN {p}face IS NOT NULL THEN array({', '.join(points)}) END"))
     return _drop_scratch(df, p)
 
 
 def neighbor_cells(df: DataFrame, cell: str, lat: str, lng: str, out: str, res: int = 9) -> DataFrame:
     """One row per (cell, neighbouring cell) for each distinct cell in ``df``.
 
-    ``lat``/``lng`` must be any point inside ``cell``; the first point in
+    ``lat``/``lng`` must be a point inside ``cell``; the least point in
     (lat, lng) order is used, so the result does not depend on partitioning.
     """
     reps = (
