@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from ..functions.cells import with_cell
 from ..functions.trips import pickup_date
-from ..operators import cleaning, enrichment, popularity, summaries
-from ..session import table_path
+from ..operators import cleaning, daily, enrichment, popularity, summaries
+from ..session import fresh_path, table_path
+from ..sources import exports, landing
 from ..sources.tables import read_table
+from . import pipeline
 
 # The week that the weekly jobs report on, and the whole span of the data.
 WEEK_START = "2014-03-01"
@@ -238,3 +240,76 @@ def dedupe_trip_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def trip_quality_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaning.trip_quality_profile(green_trips(spark, sf_dir))
+
+
+# ---- landed files, daily tables and the weekly pipeline --------------------
+
+def trip_file_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "trip_file_lines")
+
+
+def source_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "source_fields")
+
+
+def landed_file_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return landing.landed_file_manifest(trip_file_lines(spark, sf_dir))
+
+
+def validate_daily_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return landing.validate_daily_files(trip_file_lines(spark, sf_dir), source_fields(spark, sf_dir))
+
+
+def late_file_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return landing.late_file_records(trip_file_lines(spark, sf_dir), source_fields(spark, sf_dir))
+
+
+def shard_row_counts(spark: SparkSession, sf_dir: str, first_day: str = "2014-02-26", days: int = 10) -> DataFrame:
+    """Rows per daily table for each day of a range; days without a table show 0."""
+    return daily.shard_row_counts(trip_shards(spark, sf_dir), first_day, days)
+
+
+def load_daily_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the landed files over the daily tables; return the tables after it."""
+    result = pipeline.load_daily_files(
+        spark, trip_file_lines(spark, sf_dir), source_fields(spark, sf_dir), trip_shards(spark, sf_dir),
+        table_path(spark, sf_dir, "daily_tables"), table_path(spark, sf_dir, "rejected_lines"),
+    )
+    return result.tables
+
+
+def refresh_report_after_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily run: load landed files, then rebuild clean, enriched and report."""
+    result = pipeline.load_daily_files(
+        spark, trip_file_lines(spark, sf_dir), source_fields(spark, sf_dir), trip_shards(spark, sf_dir),
+        table_path(spark, sf_dir, "refresh_daily_tables"), table_path(spark, sf_dir, "refresh_rejected_lines"),
+    )
+    return pipeline.build_report(spark, result.tables, table_path(spark, sf_dir, "refresh"))
+
+
+def export_week_files(spark: SparkSession, sf_dir: str, first_day: str = WEEK_START, days: int = WEEK_DAYS) -> DataFrame:
+    """Export the week once as daily CSV folders; return the exported records."""
+    source = green_trips(spark, sf_dir)
+    path = table_path(spark, sf_dir, "week_export")
+    exports.export_if_absent(spark, exports.week_records(source, first_day, days), path)
+    out = exports.read_export(spark, path, pipeline.source_ddl(source))
+    return out.select("pickup_date", *source.columns)
+
+
+def verify_export_roundtrip(spark: SparkSession, sf_dir: str, first_day: str = WEEK_START,
+                            days: int = WEEK_DAYS) -> DataFrame:
+    """Export the week to a fresh place, load it back, compare per day."""
+    source = green_trips(spark, sf_dir)
+    path = fresh_path(spark, "roundtrip")
+    week = exports.week_records(source, first_day, days).where(F.col("pickup_datetime").isNotNull())
+    exports.export_daily_csv(week, f"{path}/export")
+    schema = landing.source_schema(source_fields(spark, sf_dir))
+    loaded, _ = exports.load_export(spark, f"{path}/export", schema)
+    loaded.write.mode("overwrite").partitionBy("shard").parquet(f"{path}/daily")
+    return daily.compare_by_day(week, spark.read.parquet(f"{path}/daily"), [n for n, _ in schema])
+
+
+def run_trip_week(spark: SparkSession, sf_dir: str, start: str = WEEK_START, days: int = WEEK_DAYS) -> DataFrame:
+    """Export, load, clean, enrich and report one week; restartable."""
+    return pipeline.run_pipeline(spark, green_trips(spark, sf_dir), source_fields(spark, sf_dir),
+                                 table_path(spark, sf_dir, "trip_week"), start, days)
