@@ -190,13 +190,18 @@ def with_cell(df: DataFrame, lat: str, lng: str, out: str, res: int = 9) -> Data
         raise ValueError(f"resolution must be 0..15, got {res}")
     prefer_compiled_methods(df.sparkSession)
     p = _prefix("hx")
-    df = _steps(df, _face_plane_steps(lat, lng, res, p) + _index_steps(res, p, out))
+    cell = p + "cell"
+    df = _steps(df, _face_plane_steps(lat, lng, res, p) + _index_steps(res, p, cell))
+    # explode(array(x)) keeps one row per row, but as a Generate node it stops
+    # the optimizer from pushing filters into, or inferring constraints over,
+    # the long chain of intermediate values above.
+    df = df.withColumn(out, F.explode(F.array(F.col(cell))))
     return _drop_scratch(df, p)
 
 
-def with_neighbor_points(df: DataFrame, lat: str, lng: str, out: str, res: int = 9) -> DataFrame:
-    """Add ``out``: array of (lat, lng) structs, the centres of the six lattice
-    cells around the cell holding (lat, lng), in degrees.
+def with_neighbor_points(df: DataFrame, lat: str, lng: str, res: int = 9) -> DataFrame:
+    """Six rows per input row: columns ``nb_lat``/``nb_lng`` hold the centre
+    of each lattice cell around the cell of (lat, lng), in degrees.
 
     Indexing these points gives the cells that share an edge with the point's
     cell (a pentagon has five; two of the points then fall in the same cell).
@@ -204,20 +209,22 @@ def with_neighbor_points(df: DataFrame, lat: str, lng: str, out: str, res: int =
     prefer_compiled_methods(df.sparkSession)
     p = _prefix("hn")
     df = _steps(df, _face_plane_steps(lat, lng, res, p))
+    steps = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di, dj in G.NEIGHBOR_STEPS])
+    # No filter on the face: pushed down, it would inline the whole chain.
+    # Exploding a NULL array yields no rows instead.
+    df = df.withColumn(p + "step", F.explode(F.when(F.col(p + "face").isNotNull(), steps)))
+    rot = G.ODD_RES_ROTATION if res % 2 == 1 else 0.0
     cla, clo, caz = p + "cla", p + "clo", p + "caz"
-    points = []
-    for di, dj in G.NEIGHBOR_STEPS:
-        ni, nj = f"({p}i + {di})", f"({p}j + {dj})"
-        x, y = f"({ni} - {nj} * 0.5D)", f"({nj} * {G.SQRT3_2!r})"
-        rot = G.ODD_RES_ROTATION if res % 2 == 1 else 0.0
-        theta = f"(atan2({y}, {x}) + {rot!r})"
-        dist = f"atan(sqrt({x} * {x} + {y} * {y}) / {G.SQRT7 ** res!r} * {G.RES0_UNIT_GNOMONIC!r})"
-        bearing = f"({caz} - {theta})"
-        plat = f"asin(sin({cla}) * cos({dist}) + cos({cla}) * sin({dist}) * cos({bearing}))"
-        plng = (f"{clo} + atan2(sin({bearing}) * sin({dist}) * cos({cla}), "
-                f"cos({dist}) - sin({cla}) * sin({plat}))")
-        points.append(f"named_struct('lat', degrees({plat}), 'lng', degrees({plng}))")
-    df = df.withColumn(out, F.expr(f"CASE WHEN {p}face IS NOT NULL THEN array({', '.join(points)}) END"))
+    df = _steps(df, [
+        {p + "ni": f"{p}i + {p}step.di", p + "nj": f"{p}j + {p}step.dj"},
+        {p + "nx": f"{p}ni - {p}nj * 0.5D", p + "ny": f"{p}nj * {G.SQRT3_2!r}"},
+        {p + "brg": f"{caz} - (atan2({p}ny, {p}nx) + {rot!r})",
+         p + "dst": f"atan(sqrt({p}nx * {p}nx + {p}ny * {p}ny) / {G.SQRT7 ** res!r} * {G.RES0_UNIT_GNOMONIC!r})"},
+        {p + "plat": f"asin(sin({cla}) * cos({p}dst) + cos({cla}) * sin({p}dst) * cos({p}brg))"},
+        {"nb_lat": f"degrees({p}plat)",
+         "nb_lng": f"degrees({clo} + atan2(sin({p}brg) * sin({p}dst) * cos({cla}), "
+                   f"cos({p}dst) - sin({cla}) * sin({p}plat)))"},
+    ])
     return _drop_scratch(df, p)
 
 
@@ -233,9 +240,9 @@ def neighbor_cells(df: DataFrame, cell: str, lat: str, lng: str, out: str, res:
         .agg(F.min(F.struct(F.col(lat).alias("lat"), F.col(lng).alias("lng"))).alias("_rep"))
         .select(cell, F.col("_rep.lat").alias("_rlat"), F.col("_rep.lng").alias("_rlng"))
     )
-    pts = with_neighbor_points(reps, "_rlat", "_rlng", "_npts", res)
-    pts = pts.select(cell, F.explode("_npts").alias("_np")).select(
-        cell, F.col("_np.lat").alias("_nlat"), F.col("_np.lng").alias("_nlng")
-    )
-    pts = with_cell(pts, "_nlat", "_nlng", out, res)
+    pts = with_neighbor_points(reps, "_rlat", "_rlng", res).select(cell, "nb_lat", "nb_lng")
+    # Six points per distinct cell: a small shuffle that spreads the cells over
+    # tasks and keeps the two index computations in separate code stages.
+    pts = pts.repartition(cell)
+    pts = with_cell(pts, "nb_lat", "nb_lng", out, res)
     return pts.where(F.col(out) != F.col(cell)).select(cell, out).distinct()

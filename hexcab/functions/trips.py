@@ -74,3 +74,14 @@ def route(pickup: str = "pickup_hexagon", dropoff: str = "dropoff_hexagon") -> C
 
 def pickup_date(ts: str = "pickup_datetime") -> Column:
     return F.to_date(F.col(ts))
+
+
+# The validity rules as SQL text, for engines that run the same tables.
+CLEAN_PREDICATE_SQL = (
+    "(coalesce(pickup_longitude <> 0 AND NOT isnan(pickup_longitude), false)"
+    " OR coalesce(pickup_latitude <> 0 AND NOT isnan(pickup_latitude), false)"
+    " OR coalesce(dropoff_longitude <> 0 AND NOT isnan(dropoff_longitude), false)"
+    " OR coalesce(dropoff_latitude <> 0 AND NOT isnan(dropoff_latitude), false))"
+    " AND coalesce(passenger_count > 0, false)"
+    " AND coalesce(trip_distance > 0 AND NOT isnan(trip_distance), false)"
+)

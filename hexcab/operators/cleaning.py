@@ -137,3 +137,27 @@ def trip_quality_profile(df: DataFrame) -> DataFrame:
             (F.coalesce(F.col(f"{name}__empties"), F.lit(0)) if text else F.lit(None).cast("long")).alias("empties"),
         ))
     return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+# SQL statements of the same results over a ``green_trips`` view.
+CLEANING_RULE_COUNTS_SQL = """
+WITH f AS (
+  SELECT
+    NOT (coalesce(pickup_longitude <> 0 AND NOT isnan(pickup_longitude), false)
+      OR coalesce(pickup_latitude <> 0 AND NOT isnan(pickup_latitude), false)
+      OR coalesce(dropoff_longitude <> 0 AND NOT isnan(dropoff_longitude), false)
+      OR coalesce(dropoff_latitude <> 0 AND NOT isnan(dropoff_latitude), false)) AS bc,
+    NOT coalesce(passenger_count > 0, false) AS bp,
+    NOT coalesce(trip_distance > 0 AND NOT isnan(trip_distance), false) AS bd
+  FROM green_trips)
+SELECT 'coordinates' AS rule, count(*) FILTER (WHERE bc) AS row_count FROM f
+UNION ALL SELECT 'passengers', count(*) FILTER (WHERE bp) FROM f
+UNION ALL SELECT 'distance', count(*) FILTER (WHERE bd) FROM f
+UNION ALL SELECT 'any', count(*) FILTER (WHERE bc OR bp OR bd) FROM f
+UNION ALL SELECT 'clean', count(*) FILTER (WHERE NOT (bc OR bp OR bd)) FROM f
+UNION ALL SELECT 'all', count(*) FROM f
+"""
+
+DUPLICATE_TRIP_REPORT_SQL = """
+SELECT trip_id, count(*) AS copies FROM green_trips GROUP BY ALL HAVING count(*) > 1
+"""

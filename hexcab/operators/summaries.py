@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.trips import is_clean, pickup_date
+from ..functions.trips import CLEAN_PREDICATE_SQL, is_clean, pickup_date
 from ..schema import CHARGE_COLUMNS
 from .cleaning import one_row_per_trip
 
@@ -169,3 +169,38 @@ def weekly_popularity_change(enriched: DataFrame, week_start: str, days: int = 7
         F.sum(prev_week.cast("long")).alias("prev_week"),
     )
     return out.withColumn("change", F.col("this_week") - F.col("prev_week"))
+
+
+# SQL statements of the same results over a ``green_trips`` view.
+PASSENGER_COUNT_DISTRIBUTION_SQL = f"""
+SELECT passenger_count, count(*) AS row_count,
+       count(*) FILTER (WHERE {CLEAN_PREDICATE_SQL}) AS clean_rows
+FROM green_trips GROUP BY passenger_count
+"""
+
+TRIP_DURATION_FAULTS_SQL = """
+SELECT trip_id, fault, minutes FROM (
+  SELECT trip_id,
+    CASE WHEN pickup_datetime IS NULL OR dropoff_datetime IS NULL THEN 'missing_time'
+         WHEN dropoff_datetime < pickup_datetime THEN 'reversed'
+         WHEN epoch_us(dropoff_datetime) - epoch_us(pickup_datetime) > 86400000000 THEN 'over_24h' END AS fault,
+    (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 60000000.0 AS minutes
+  FROM (SELECT DISTINCT trip_id, pickup_datetime, dropoff_datetime FROM green_trips))
+WHERE fault IS NOT NULL
+"""
+
+DAILY_TRIP_SUMMARY_SQL = f"""
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
+       CAST(sum(passenger_count) AS BIGINT) AS passengers, sum(trip_distance) AS miles,
+       sum(total_amount) AS revenue, avg(fare_amount) AS avg_fare
+FROM green_trips WHERE {CLEAN_PREDICATE_SQL} GROUP BY 1
+"""
+
+FARE_CONSISTENCY_CHECK_SQL = """
+SELECT trip_id, total_amount, expected_total, total_amount - expected_total AS difference FROM (
+  SELECT DISTINCT trip_id, total_amount,
+    coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+      + coalesce(tolls_amount, 0) + coalesce(ehail_fee, 0) AS expected_total
+  FROM green_trips)
+WHERE total_amount IS NULL OR isnan(total_amount) OR abs(total_amount - expected_total) > 0.005
+"""

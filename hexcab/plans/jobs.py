@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cells import with_cell
 from ..functions.trips import pickup_date
-from ..operators import cleaning, daily, enrichment, popularity, summaries
+from ..operators import cleaning, daily, enrichment, graph, models, popularity, sketches, summaries
 from ..session import fresh_path, table_path
 from ..sources import exports, landing
 from ..sources.tables import read_table
@@ -313,3 +313,57 @@ def run_trip_week(spark: SparkSession, sf_dir: str, start: str = WEEK_START, day
     """Export, load, clean, enrich and report one week; restartable."""
     return pipeline.run_pipeline(spark, green_trips(spark, sf_dir), source_fields(spark, sf_dir),
                                  table_path(spark, sf_dir, "trip_week"), start, days)
+
+
+# ---- sketches, graphs and models ---------------------------------------------
+
+def approx_distinct_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sketches.approx_distinct_areas(enriched_green(spark, sf_dir))
+
+
+def approx_heavy_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sketches.heavy_routes(popularity.pair_counts(enriched_green(spark, sf_dir)))
+
+
+def fare_quantiles_by_daypart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sketches.fare_quantiles_by_daypart(enriched_green(spark, sf_dir))
+
+
+def distance_quantiles_by_cell(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sketches.distance_quantiles_by_cell(enriched_green(spark, sf_dir))
+
+
+def route_graph_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
+    pairs = popularity.pair_counts(enriched_green(spark, sf_dir))
+    edges = pairs.where(F.col("pickup_hexagon").isNotNull() & F.col("dropoff_hexagon").isNotNull()).select(
+        F.col("pickup_hexagon").alias("src"), F.col("dropoff_hexagon").alias("dst"),
+        F.col("trips").cast("double").alias("weight"))
+    return graph.pagerank(edges).withColumnRenamed("node", "hexagon")
+
+
+def busy_cell_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return graph.busy_cell_regions(enriched_green(spark, sf_dir))
+
+
+def cell_ring_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return graph.cell_ring_demand(enriched_green(spark, sf_dir))
+
+
+def tip_amount_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return models.tip_amount_model(green_trips(spark, sf_dir))
+
+
+def trip_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return models.trip_duration_model(green_trips(spark, sf_dir))
+
+
+def cell_demand_forecast(spark: SparkSession, sf_dir: str, day: str = SPAN_LAST) -> DataFrame:
+    return models.cell_demand_forecast(enriched_green(spark, sf_dir), day)
+
+
+def fare_outlier_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return models.fare_outlier_scores(enriched_green(spark, sf_dir, keep=("trip_id",)))
+
+
+def pickup_point_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return models.pickup_point_clusters(clean_green(spark, sf_dir))

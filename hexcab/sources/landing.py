@@ -186,3 +186,14 @@ def read_exported_folder(spark: SparkSession, folder: str, header: str) -> DataF
     return lines.where(F.col("line") != header).select(
         "file_path", F.lit(None).cast("long").alias("line_number"), "line"
     )
+
+
+# SQL statement of the manifest over a ``trip_file_lines`` view.
+LANDED_FILE_MANIFEST_SQL = r"""
+SELECT file_path,
+       'taxi_' || replace(regexp_extract(file_path, 'taxi_([0-9-]+)\.csv$', 1), '-', '') AS shard,
+       count(*) FILTER (WHERE line_number > 1) AS data_lines
+FROM trip_file_lines
+WHERE regexp_matches(regexp_extract(file_path, '([^/]*)$', 1), '^taxi_[0-9]{4}-[0-9]{2}-[0-9]{2}\.csv$')
+GROUP BY file_path
+"""
