@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 # A landed file's name: taxi_YYYY-MM-DD.csv, compared exactly.
 FILE_NAME_PATTERN = r"^taxi_(\d{4})-(\d{2})-(\d{2})\.csv$"
 # What a numeric field may hold: a signed decimal number, optional point and
-# exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# exponent; or the words Spark's CSV writer uses for NaN and the infinities,
+# so that an export of NaN loads back as NaN.
+NUMBER_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
 # What a timestamp field may hold: YYYY-MM-DD HH:MM:SS with optional fraction.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
