@@ -123,21 +123,26 @@ def _face_plane_steps(lat: str, lng: str, res: int, p: str) -> list[dict[str, st
 
 def _index_steps(res: int, p: str, out: str) -> list[dict[str, str]]:
     """Steps turning (face, i, j) at ``res`` into the hex id string ``out``."""
-    # Walk up one resolution at a time: the parent lattice point (a, b) and
-    # the digit of the child's offset from the parent's centre at this level.
-    walk: list[dict[str, str]] = []
-    i, j = p + "i", p + "j"
+    # Walk up one resolution at a time.  Each level is one projection over the
+    # previous one's columns: the digit of the child (i, j) relative to its
+    # parent (a, b), then the parent becomes the child and the next parent is
+    # found.  Reading only plain columns keeps every expression small.
+    def parent(level: int, i: str, j: str) -> dict[str, str]:
+        if level % 2 == 1:
+            return {p + "a": _round7(f"3 * {i} - {j}"), p + "b": _round7(f"{i} + 2 * {j}")}
+        return {p + "a": _round7(f"2 * {i} + {j}"), p + "b": _round7(f"3 * {j} - {i}")}
+
+    i, j, a, b = p + "i", p + "j", p + "a", p + "b"
+    walk: list[dict[str, str]] = [parent(res, i, j)] if res > 0 else []
     for level in range(res, 0, -1):
         if level % 2 == 1:
-            a, b = _round7(f"3 * {i} - {j}"), _round7(f"{i} + 2 * {j}")
-            ci, cj = f"(2 * {p}a + {p}b)", f"(3 * {p}b - {p}a)"
+            ci, cj = f"(2 * {a} + {b})", f"(3 * {b} - {a})"
         else:
-            a, b = _round7(f"2 * {i} + {j}"), _round7(f"3 * {j} - {i}")
-            ci, cj = f"(3 * {p}a - {p}b)", f"({p}a + 2 * {p}b)"
-        walk.append({p + "a": a, p + "b": b})
-        walk.append({p + f"d{level}": f"CAST(pmod(4 * ({i} - {ci}) + 2 * ({j} - {cj}), 7) AS INT)"})
-        walk.append({i: f"{p}a", j: f"{p}b"})
-    i, j = p + "i", p + "j"
+            ci, cj = f"(3 * {a} - {b})", f"({a} + 2 * {b})"
+        step = {p + f"d{level}": f"CAST(pmod(4 * ({i} - {ci}) + 2 * ({j} - {cj}), 7) AS INT)", i: a, j: b}
+        if level > 1:
+            step.update(parent(level - 1, a, b))
+        walk.append(step)
 
     def digit_at(level: int) -> str:
         return f"{p}d{level}"
