@@ -65,3 +65,35 @@ def test_export_and_reload_keep_values(spark, tmp_path):
     assert [r.shard for r in loaded] == ["taxi_20140301", "taxi_20140301", "taxi_20140302"]
     assert loaded[0].pickup_datetime == rows[0][1] and loaded[0].vendor_id == 'a;"b'
     assert F is not None and pipeline is not None
+
+
+def test_validation_matches_python_csv_reader(spark, sf001):
+    import csv
+    import os
+    import re
+
+    from hexcab.plans import jobs
+
+    fields = [(r.field_name, r.field_type) for r in
+              spark.read.parquet(os.path.join(sf001, "source_fields.parquet")).orderBy("ordinal").collect()]
+    lines = spark.read.parquet(os.path.join(sf001, "trip_file_lines.parquet")).where("line_number > 1").collect()
+    number = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    stamp = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$")
+    expected = set()
+    for r in lines:
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        values = next(csv.reader([text], delimiter=";", quotechar='"'))
+        if len(values) > len(fields):
+            expected.add((r.file_path, r.line_number, "surplus_field", None))
+            continue
+        for (name, kind), value in zip(fields, values):
+            if value == "":
+                continue
+            if kind in ("INTEGER", "FLOAT") and not number.match(value):
+                expected.add((r.file_path, r.line_number, "bad_value", name))
+                break
+            if kind == "TIMESTAMP" and not stamp.match(value):
+                expected.add((r.file_path, r.line_number, "bad_value", name))
+                break
+    got = {tuple(r) for r in jobs.validate_daily_files(spark, sf001).collect()}
+    assert got == expected
