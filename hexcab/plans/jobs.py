@@ -292,8 +292,7 @@ def export_week_files(spark: SparkSession, sf_dir: str, first_day: str = WEEK_ST
     source = green_trips(spark, sf_dir)
     path = table_path(spark, sf_dir, "week_export")
     exports.export_if_absent(spark, exports.week_records(source, first_day, days), path)
-    out = exports.read_export(spark, path, pipeline.source_ddl(source))
-    return out.select("pickup_date", *source.columns)
+    return exports.read_export(spark, path, source.schema)
 
 
 def verify_export_roundtrip(spark: SparkSession, sf_dir: str, first_day: str = WEEK_START,

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, enrichment, popularity
 from ..sources import exports, landing
-from ..schema import SOURCE_COLUMNS
 
 
 @dataclass
@@ -73,6 +72,3 @@ def run_pipeline(spark: SparkSession, source: DataFrame, fields: DataFrame, work
     good.write.mode("overwrite").partitionBy("shard").parquet(f"{workdir}/daily")
     return build_report(spark, spark.read.parquet(f"{workdir}/daily"), workdir)
 
-
-def source_ddl(source: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields if f.name in SOURCE_COLUMNS)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.trips import pickup_date
 from .landing import FILE_NAME_PATTERN, parse_lines, typed_rows
@@ -65,9 +66,24 @@ def export_if_absent(spark: SparkSession, df: DataFrame, path: str) -> bool:
     return True
 
 
-def read_export(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
-    """Read an export back with the source schema plus its pickup_date."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema_ddl).csv(path)
+def read_export(spark: SparkSession, path: str, source_schema: T.StructType) -> DataFrame:
+    """Read an export back with the source schema plus its pickup_date.
+
+    Lines are split by the landed-file parser, so NULL (empty field) and the
+    empty string (a quoted empty field) stay apart.
+    """
+    header = ";".join(f.name for f in source_schema.fields)
+    fields = [(f.name, "STRING") for f in source_schema.fields]
+    lines = (
+        spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(path)
+        .select(F.col("_metadata.file_path").alias("file_path"), F.lit(None).cast("long").alias("line_number"),
+                F.col("value").alias("line"))
+        .where(F.col("line") != header)
+    )
+    parsed = parse_lines(lines, fields)
+    day = F.to_date(F.regexp_extract("file_path", r"pickup_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
+    return parsed.select(day.alias("pickup_date"), *[
+        F.col(f"raw.`{f.name}`").cast(f.dataType).alias(f.name) for f in source_schema.fields])
 
 
 def exported_lines(spark: SparkSession, path: str, header: str) -> DataFrame:

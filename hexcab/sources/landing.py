@@ -26,6 +26,9 @@ NUMBER_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?
 # What a timestamp field may hold: YYYY-MM-DD HH:MM:SS with optional fraction.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
+# Stands in for a quoted empty field while a line is split.
+EMPTY_MARK = "\u0001"
+
 # Catalog type name -> Spark type of the loaded column (integers widened).
 LOADED_TYPE = {
     "INTEGER": T.DoubleType(),
@@ -104,6 +107,9 @@ def parse_lines(lines: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
     """
     names = [n for n, _ in schema]
     text = F.regexp_replace(F.col("line"), "\r$", "")
+    # A field that is exactly "" holds the empty string; only a field with
+    # nothing in it is NULL.  Mark the former before the CSV parser sees it.
+    text = F.regexp_replace(text, '(^|;)""(?=;|$)', "$1" + EMPTY_MARK)
     # Fields are separated by ';' outside double quotes.
     separators = F.length(F.regexp_replace(F.regexp_replace(text, '"[^"]*"', ""), "[^;]", ""))
     ddl = ", ".join(f"`c{n}` STRING" for n in range(len(names)))
@@ -114,7 +120,8 @@ def parse_lines(lines: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
         (separators + 1).alias("_fields"),
     )
     raw = F.struct(*[
-        F.when(F.col(f"_csv.c{n}") != "", F.col(f"_csv.c{n}")).alias(name) for n, name in enumerate(names)
+        F.when(F.col(f"_csv.c{n}") == EMPTY_MARK, F.lit("")).when(F.col(f"_csv.c{n}") != "", F.col(f"_csv.c{n}"))
+        .alias(name) for n, name in enumerate(names)
     ])
     parsed = parsed.select("file_path", "line_number", "_fields", raw.alias("raw"))
     first_bad = None
