@@ -107,3 +107,24 @@ def test_rule_counts_laws(spark):
     assert counts == {"coordinates": 2, "passengers": 2, "distance": 2, "any": 2, "clean": 1, "all": 3}
     assert counts["any"] + counts["clean"] == counts["all"]
     assert F is not None
+
+
+def test_top_k_per_group_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(5)
+    groups = ["Night", "Noon", None]
+    keys = ["a", "b", "c", "d", "e", "f", "g", None]
+    rows = [(rng.choice(groups), rng.choice(keys)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "daypart string, pickup_hexagon string")
+    counts = df.groupBy("daypart", "pickup_hexagon").agg(F.count(F.lit(1)).alias("trips"))
+    got = {tuple(r) for r in popularity.top_cells_by_group(counts, "daypart", "pickup_hexagon", 5).collect()}
+    expected = []
+    for g in groups:
+        tally = {}
+        for rg, key in rows:
+            if rg == g:
+                tally[key] = tally.get(key, 0) + 1
+        order = sorted(tally.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[:5]
+        expected += [(g, n + 1, key, c) for n, (key, c) in enumerate(order)]
+    assert got == set(expected)
