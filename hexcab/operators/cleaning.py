@@ -161,3 +161,16 @@ UNION ALL SELECT 'all', count(*) FROM f
 DUPLICATE_TRIP_REPORT_SQL = """
 SELECT trip_id, count(*) AS copies FROM green_trips GROUP BY ALL HAVING count(*) > 1
 """
+
+QUARANTINE_INVALID_TRIPS_SQL = """
+SELECT * FROM (
+  SELECT DISTINCT trip_id,
+    NOT (coalesce(pickup_longitude <> 0 AND NOT isnan(pickup_longitude), false)
+      OR coalesce(pickup_latitude <> 0 AND NOT isnan(pickup_latitude), false)
+      OR coalesce(dropoff_longitude <> 0 AND NOT isnan(dropoff_longitude), false)
+      OR coalesce(dropoff_latitude <> 0 AND NOT isnan(dropoff_latitude), false)) AS bad_coordinates,
+    NOT coalesce(passenger_count > 0, false) AS bad_passengers,
+    NOT coalesce(trip_distance > 0 AND NOT isnan(trip_distance), false) AS bad_distance
+  FROM green_trips)
+WHERE bad_coordinates OR bad_passengers OR bad_distance
+"""

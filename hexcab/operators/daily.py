@@ -59,3 +59,15 @@ def compare_by_day(source: DataFrame, loaded: DataFrame, columns: list[str]) ->
         F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows"),
         F.coalesce("mismatched_rows", F.lit(0)).cast("long").alias("mismatched_rows"),
     )
+
+
+# SQL statement of shard_row_counts(first_day='2014-02-26', days=10) over a
+# ``trip_shards`` view.
+SHARD_ROW_COUNTS_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS pickup_date
+  FROM range(TIMESTAMP '2014-02-26', TIMESTAMP '2014-03-08', INTERVAL 1 DAY) t(d)),
+counts AS (SELECT shard, count(*) AS n FROM trip_shards GROUP BY shard)
+SELECT pickup_date, 'taxi_' || strftime(pickup_date, '%Y%m%d') AS shard, coalesce(n, 0) AS row_count
+FROM days LEFT JOIN counts ON counts.shard = 'taxi_' || strftime(pickup_date, '%Y%m%d')
+"""

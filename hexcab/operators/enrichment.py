@@ -49,3 +49,16 @@ def label_dayparts(df: DataFrame) -> DataFrame:
     """Daypart of every trip's pickup time, one row per trip_id."""
     trips = one_row_per_trip(df.select("trip_id", "pickup_datetime"))
     return add_daypart(trips).select("trip_id", "pickup_datetime", F.col("daypart"))
+
+
+# SQL statement of the same labels over a ``green_trips`` view.
+LABEL_DAYPARTS_SQL = """
+SELECT DISTINCT trip_id, pickup_datetime,
+  CASE WHEN tod BETWEEN 0 AND 21599 THEN 'Night'
+       WHEN tod BETWEEN 21600 AND 43199 THEN 'Morning'
+       WHEN tod BETWEEN 43200 AND 64799 THEN 'Noon'
+       WHEN tod BETWEEN 64800 AND 86399 THEN 'Evening' END AS daypart
+FROM (SELECT trip_id, pickup_datetime,
+             (epoch_us(pickup_datetime) - epoch_us(date_trunc('day', pickup_datetime))) / 1000000.0 AS tod
+      FROM green_trips)
+"""

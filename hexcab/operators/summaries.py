@@ -204,3 +204,25 @@ SELECT trip_id, total_amount, expected_total, total_amount - expected_total AS d
   FROM green_trips)
 WHERE total_amount IS NULL OR isnan(total_amount) OR abs(total_amount - expected_total) > 0.005
 """
+
+STORE_FORWARD_SHARE_SQL = """
+WITH t AS (
+  SELECT vendor_id, CAST(pickup_datetime AS DATE) AS pickup_date,
+         upper(trim(store_and_fwd_flag, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS flag
+  FROM green_trips)
+SELECT vendor_id, pickup_date, count(*) AS records,
+       count(*) FILTER (WHERE flag = 'Y') AS held,
+       count(*) FILTER (WHERE flag IS NULL OR flag NOT IN ('Y', 'N')) AS unknown,
+       count(*) FILTER (WHERE flag = 'Y') / count(*) AS held_share
+FROM t GROUP BY 1, 2
+"""
+
+AVERAGE_SPEED_BY_HOUR_SQL = f"""
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trips,
+       sum((epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 3600000000.0) AS hours,
+       sum(trip_distance) / sum((epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 3600000000.0) AS mph
+FROM green_trips
+WHERE {CLEAN_PREDICATE_SQL} AND pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+  AND dropoff_datetime > pickup_datetime
+GROUP BY 1
+"""
