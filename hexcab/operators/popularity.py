@@ -22,6 +22,11 @@ def pair_counts(enriched: DataFrame, *group: str) -> DataFrame:
     return enriched.groupBy(*group, "pickup_hexagon", "dropoff_hexagon").agg(F.count(F.lit(1)).alias("trips"))
 
 
+def cell_counts(rows: DataFrame, key: str, *group: str) -> DataFrame:
+    """Rows per (group..., key); NULL a value.  For jobs that need one end only."""
+    return rows.groupBy(*group, key).agg(F.count(F.lit(1)).alias("trips"))
+
+
 def pickup_popularity(pairs: DataFrame, *group: str) -> DataFrame:
     return pairs.groupBy(*group, "pickup_hexagon").agg(F.sum("trips").alias("trips"))
 

@@ -53,6 +53,16 @@ def enriched_green(spark: SparkSession, sf_dir: str, keep: tuple[str, ...] = ())
     return enrichment.enrich_trips(clean_green(spark, sf_dir, keep), keep=keep)
 
 
+def pickup_side(spark: SparkSession, sf_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean source trips with daypart and pickup cell only (no drop-off cell
+    is computed for jobs that never read it)."""
+    return enrichment.add_pickup_hexagon(enrichment.add_daypart(clean_green(spark, sf_dir, keep)))
+
+
+def dropoff_side(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return enrichment.add_dropoff_hexagon(enrichment.add_daypart(clean_green(spark, sf_dir)))
+
+
 def in_dates(df: DataFrame, first: str, last: str) -> DataFrame:
     """Rows whose pickup date lies in [first, last]; pushed to the scan as a
     timestamp range."""
@@ -98,11 +108,11 @@ def label_dayparts(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---- counts and rankings ----------------------------------------------------
 
 def pickup_cell_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return popularity.pickup_popularity(popularity.pair_counts(enriched_green(spark, sf_dir)))
+    return popularity.cell_counts(pickup_side(spark, sf_dir), "pickup_hexagon")
 
 
 def dropoff_cell_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return popularity.dropoff_popularity(popularity.pair_counts(enriched_green(spark, sf_dir)))
+    return popularity.cell_counts(dropoff_side(spark, sf_dir), "dropoff_hexagon")
 
 
 def route_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,31 +124,30 @@ def pickup_cell_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _by_group(enriched: DataFrame, group: str, side: str, k: int = 5) -> DataFrame:
-    pairs = popularity.pair_counts(enriched, group)
-    if side == "pickup":
-        counts, key = popularity.pickup_popularity(pairs, group), "pickup_hexagon"
-    elif side == "dropoff":
-        counts, key = popularity.dropoff_popularity(pairs, group), "dropoff_hexagon"
+    if side == "route":
+        counts, key = popularity.route_popularity(popularity.pair_counts(enriched, group), group), "route"
     else:
-        counts, key = popularity.route_popularity(pairs, group), "route"
+        key = f"{side}_hexagon"
+        counts = popularity.cell_counts(enriched, key, group)
     return popularity.top_cells_by_group(counts, group, key, k)
 
 
 def popularity_by_daypart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _by_group(enriched_green(spark, sf_dir), "daypart", "pickup")
+    return _by_group(pickup_side(spark, sf_dir), "daypart", "pickup")
 
 
 def dropoff_popularity_by_daypart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _by_group(enriched_green(spark, sf_dir), "daypart", "dropoff")
+    return _by_group(dropoff_side(spark, sf_dir), "daypart", "dropoff")
 
 
 def route_popularity_by_daypart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _by_group(enriched_green(spark, sf_dir), "daypart", "route")
 
 
-def _week_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
-    week = in_dates(green_trips(spark, sf_dir), WEEK_START, _week_last())
-    return enrichment.enrich_trips(cleaning.clean_trips(week)).withColumn("pickup_date", pickup_date())
+def _week_enriched(spark: SparkSession, sf_dir: str, both_ends: bool = True) -> DataFrame:
+    week = cleaning.clean_trips(in_dates(green_trips(spark, sf_dir), WEEK_START, _week_last()))
+    out = enrichment.enrich_trips(week) if both_ends else enrichment.add_pickup_hexagon(week)
+    return out.withColumn("pickup_date", pickup_date())
 
 
 def _week_last() -> str:
@@ -146,7 +155,7 @@ def _week_last() -> str:
 
 
 def popularity_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _by_group(_week_enriched(spark, sf_dir), "pickup_date", "pickup")
+    return _by_group(_week_enriched(spark, sf_dir, both_ends=False), "pickup_date", "pickup")
 
 
 def route_popularity_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -170,7 +179,7 @@ def multi_resolution_popularity(spark: SparkSession, sf_dir: str, resolutions=(7
 # ---- summaries --------------------------------------------------------------
 
 def hourly_cell_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summaries.hourly_cell_demand(enriched_green(spark, sf_dir))
+    return summaries.hourly_cell_demand(pickup_side(spark, sf_dir))
 
 
 def cell_flow_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -178,7 +187,7 @@ def cell_flow_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cell_trip_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summaries.cell_trip_stats(enriched_green(spark, sf_dir))
+    return summaries.cell_trip_stats(pickup_side(spark, sf_dir))
 
 
 def daily_trip_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -191,7 +200,7 @@ def daypart_trip_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def weekly_popularity_change(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summaries.weekly_popularity_change(enriched_green(spark, sf_dir), WEEK_START, WEEK_DAYS)
+    return summaries.weekly_popularity_change(pickup_side(spark, sf_dir), WEEK_START, WEEK_DAYS)
 
 
 def route_duration_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -325,11 +334,11 @@ def approx_heavy_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fare_quantiles_by_daypart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sketches.fare_quantiles_by_daypart(enriched_green(spark, sf_dir))
+    return sketches.fare_quantiles_by_daypart(enrichment.add_daypart(clean_green(spark, sf_dir)))
 
 
 def distance_quantiles_by_cell(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sketches.distance_quantiles_by_cell(enriched_green(spark, sf_dir))
+    return sketches.distance_quantiles_by_cell(pickup_side(spark, sf_dir))
 
 
 def route_graph_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -341,11 +350,11 @@ def route_graph_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def busy_cell_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return graph.busy_cell_regions(enriched_green(spark, sf_dir))
+    return graph.busy_cell_regions(pickup_side(spark, sf_dir))
 
 
 def cell_ring_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return graph.cell_ring_demand(enriched_green(spark, sf_dir))
+    return graph.cell_ring_demand(pickup_side(spark, sf_dir))
 
 
 def tip_amount_model(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -357,7 +366,7 @@ def trip_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cell_demand_forecast(spark: SparkSession, sf_dir: str, day: str = SPAN_LAST) -> DataFrame:
-    return models.cell_demand_forecast(enriched_green(spark, sf_dir), day)
+    return models.cell_demand_forecast(pickup_side(spark, sf_dir), day)
 
 
 def fare_outlier_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
