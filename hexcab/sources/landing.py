@@ -81,14 +81,14 @@ def landed_file_manifest(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_ok(name: str, catalog_type: str) -> Column:
+def _field_ok(column: str, catalog_type: str) -> Column:
     """True when a raw field value can be read as its type (NULL is fine)."""
-    raw = F.col(f"raw.`{name}`")
+    raw = F.col(column)
     kind = LOADED_TYPE.get(catalog_type, T.StringType())
     if isinstance(kind, T.DoubleType):
         return raw.isNull() | raw.rlike(NUMBER_PATTERN)
     if isinstance(kind, T.TimestampNTZType):
-        valid = F.expr(f"try_cast(raw.`{name}` AS TIMESTAMP_NTZ)").isNotNull()
+        valid = F.expr(f"try_cast(`{column}` AS TIMESTAMP_NTZ)").isNotNull()
         return raw.isNull() | (raw.rlike(TIMESTAMP_PATTERN) & valid)
     return F.lit(True)
 
@@ -119,22 +119,26 @@ def parse_lines(lines: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
         F.from_csv(text, ddl, options).alias("_csv"),
         (separators + 1).alias("_fields"),
     )
-    raw = F.struct(*[
+    # One column per field, then one validity flag per field, each a small
+    # expression of its own; a single nested expression over all fields would
+    # compile into one method too large for the JIT.
+    parsed = parsed.select("file_path", "line_number", "_fields", *[
         F.when(F.col(f"_csv.c{n}") == EMPTY_MARK, F.lit("")).when(F.col(f"_csv.c{n}") != "", F.col(f"_csv.c{n}"))
-        .alias(name) for n, name in enumerate(names)
+        .alias(f"_r{n}") for n in range(len(names))
     ])
-    parsed = parsed.select("file_path", "line_number", "_fields", raw.alias("raw"))
-    first_bad = None
-    for name, kind in reversed(schema):
-        ok = _field_ok(name, kind)
-        first_bad = F.when(~ok, F.lit(name)).otherwise(first_bad) if first_bad is not None else F.when(~ok, F.lit(name))
+    parsed = parsed.withColumns({
+        f"_ok{n}": _field_ok(f"_r{n}", kind) for n, (_, kind) in enumerate(schema)
+    })
+    first_bad = F.coalesce(*[F.when(~F.col(f"_ok{n}"), F.lit(name)) for n, name in enumerate(names)])
     surplus = F.col("_fields") > len(names)
     reason = F.when(surplus, F.lit("surplus_field")).when(first_bad.isNotNull(), F.lit("bad_value"))
-    return parsed.select(
-        "file_path", "line_number", "raw",
-        reason.alias("reason"),
-        F.when(~surplus, first_bad).alias("field_name"),
-    )
+    raw = F.struct(*[F.col(f"_r{n}").alias(name) for n, name in enumerate(names)])
+    judged = F.struct(raw.alias("raw"), reason.alias("reason"), F.when(~surplus, first_bad).alias("field_name"))
+    # explode(array(x)) keeps one row per line; as a Generate node it stops
+    # later filters on the verdict from being pushed below it, where they
+    # would inline the CSV parse once per field reference.
+    return parsed.select("file_path", "line_number", F.explode(F.array(judged)).alias("_j")).select(
+        "file_path", "line_number", "_j.raw", "_j.reason", "_j.field_name")
 
 
 def typed_rows(parsed: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
