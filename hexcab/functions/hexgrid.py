@@ -248,18 +248,6 @@ def pentagon_bases() -> tuple[int, ...]:
     return tuple(n for n, (_, faces) in enumerate(base_cells()) if len(faces) == 5)
 
 
-def rotate_digit(d: int, turns: int) -> int:
-    for _ in range(turns % 6):
-        d = CCW_DIGIT[d]
-    return d
-
-
-@lru_cache(maxsize=1)
-def rotation_table() -> tuple[int, ...]:
-    """Digit after ``turns`` ccw turns, indexed ``turns*8 + digit``."""
-    return tuple(rotate_digit(d, t) for t in range(6) for d in range(8))
-
-
 @lru_cache(maxsize=1)
 def pentagon_turn_table() -> tuple[int, ...]:
     """Total ccw turns for ``n`` pentagon turns given the leading digit.

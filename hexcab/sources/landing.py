@@ -52,10 +52,6 @@ def source_schema(fields: DataFrame) -> list[tuple[str, str]]:
     return [(r.field_name, r.field_type.upper()) for r in rows]
 
 
-def loaded_struct(schema: list[tuple[str, str]]) -> T.StructType:
-    return T.StructType([T.StructField(n, LOADED_TYPE.get(t, T.StringType()), True) for n, t in schema])
-
-
 def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
@@ -182,30 +178,3 @@ def loaded_shards(lines: DataFrame, fields: DataFrame) -> tuple[DataFrame, DataF
 def shards_with_files(lines: DataFrame) -> DataFrame:
     named = lines.where(file_name(F.col("file_path")).rlike(FILE_NAME_PATTERN))
     return named.select(shard_of(F.col("file_path")).alias("shard")).distinct()
-
-
-def read_exported_folder(spark: SparkSession, folder: str, header: str) -> DataFrame:
-    """Data lines of every CSV file under ``folder`` as (file_path, line_number, line).
-
-    Files are read line by line and split across tasks like any text input;
-    each file's header is dropped by its text.  Line numbers are not known in
-    this mode and are NULL.
-    """
-    lines = (
-        spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(folder)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
-    )
-    return lines.where(F.col("line") != header).select(
-        "file_path", F.lit(None).cast("long").alias("line_number"), "line"
-    )
-
-
-# SQL statement of the manifest over a ``trip_file_lines`` view.
-LANDED_FILE_MANIFEST_SQL = r"""
-SELECT file_path,
-       'taxi_' || replace(regexp_extract(file_path, 'taxi_([0-9-]+)\.csv$', 1), '-', '') AS shard,
-       count(*) FILTER (WHERE line_number > 1) AS data_lines
-FROM trip_file_lines
-WHERE regexp_matches(regexp_extract(file_path, '([^/]*)$', 1), '^taxi_[0-9]{4}-[0-9]{2}-[0-9]{2}\.csv$')
-GROUP BY file_path
-"""

@@ -20,6 +20,7 @@ def trip(plon, plat, dlon, dlat, passengers, distance, when=dt.datetime(2014, 3,
 
 def test_cleaning_rules(spark):
     nan = float("nan")
+    # Made-up trips, one per validity case.
     rows = [
         trip(-73.9, 40.7, -73.8, 40.6, 1.0, 1.0),     # kept
         trip(-73.9, 40.7, -73.8, 40.6, 1.0, 1.0),     # an exact repeat is kept too
