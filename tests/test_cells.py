@@ -1,5 +1,3 @@
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,4 +78,3 @@ def test_latitude_is_not_swapped(spark):
     df = spark.createDataFrame([(40.689167, -74.044444)], "pickup_latitude double, pickup_longitude double")
     cell = with_cell(df, "pickup_latitude", "pickup_longitude", "c", 10).first().c
     assert cell == "8a2a1072b59ffff"
-    assert not math.isnan(hexgrid.ODD_RES_ROTATION)

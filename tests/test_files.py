@@ -1,8 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from hexcab.plans import pipeline
 from hexcab.sources import exports, landing
 
 FIELDS = [("a", "FLOAT"), ("b", "FLOAT"), ("c", "FLOAT")]
@@ -64,7 +61,6 @@ def test_export_and_reload_keep_values(spark, tmp_path):
     assert [r.shard for r in loaded] == ["taxi_20140301", "taxi_20140301", "taxi_20140302"]
     assert [r.vendor_id for r in loaded] == ['a;"b', "", None]
     assert loaded[0].pickup_datetime == rows[0][1] and loaded[0].vendor_id == 'a;"b'
-    assert F is not None and pipeline is not None
 
 
 def test_validation_matches_python_csv_reader(spark, sf001):

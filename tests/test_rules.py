@@ -107,7 +107,6 @@ def test_rule_counts_laws(spark):
     counts = {r.rule: r.row_count for r in cleaning.cleaning_rule_counts(df).collect()}
     assert counts == {"coordinates": 2, "passengers": 2, "distance": 2, "any": 2, "clean": 1, "all": 3}
     assert counts["any"] + counts["clean"] == counts["all"]
-    assert F is not None
 
 
 def test_top_k_per_group_matches_brute_force(spark):
