@@ -6,7 +6,7 @@ from hexcab.operators.graph import connected_regions, pagerank
 def test_pagerank_matches_linear_solve(spark):
     edges = [("a", "b", 2.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "a", 1.0), ("c", "d", 3.0), ("e", "a", 1.0)]
     df = spark.createDataFrame(edges, "src string, dst string, weight double")
-    got = {r.node: r.pagerank for r in pagerank(df, tol=1e-13).collect()}
+    got = {r.node: r.pagerank for r in pagerank(df).collect()}
     nodes = sorted({e[0] for e in edges} | {e[1] for e in edges})
     idx = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)
