@@ -174,3 +174,7 @@ SELECT * FROM (
   FROM green_trips)
 WHERE bad_coordinates OR bad_passengers OR bad_distance
 """
+
+DEDUPE_TRIP_RECORDS_SQL = """
+SELECT DISTINCT * FROM green_trips
+"""

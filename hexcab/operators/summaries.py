@@ -226,3 +226,16 @@ WHERE {CLEAN_PREDICATE_SQL} AND pickup_datetime IS NOT NULL AND dropoff_datetime
   AND dropoff_datetime > pickup_datetime
 GROUP BY 1
 """
+
+DAYPART_TRIP_SUMMARY_SQL = f"""
+SELECT daypart, count(*) AS trips, avg(fare_amount) AS avg_fare, avg(trip_distance) AS avg_distance,
+       avg(CASE WHEN payment_type = '1' THEN 1.0 ELSE 0.0 END) AS card_share
+FROM (
+  SELECT *, CASE WHEN tod BETWEEN 0 AND 21599 THEN 'Night'
+                 WHEN tod BETWEEN 21600 AND 43199 THEN 'Morning'
+                 WHEN tod BETWEEN 43200 AND 64799 THEN 'Noon'
+                 WHEN tod BETWEEN 64800 AND 86399 THEN 'Evening' END AS daypart
+  FROM (SELECT *, (epoch_us(pickup_datetime) - epoch_us(date_trunc('day', pickup_datetime))) / 1000000.0 AS tod
+        FROM green_trips WHERE {CLEAN_PREDICATE_SQL}))
+GROUP BY daypart
+"""
