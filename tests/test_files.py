@@ -93,3 +93,15 @@ def test_validation_matches_python_csv_reader(spark, sf001):
                 break
     got = {tuple(r) for r in jobs.validate_daily_files(spark, sf001).collect()}
     assert got == expected
+
+
+def test_weekly_job_is_restartable_and_matches_direct_report(spark, sf0001):
+    from hexcab.operators import cleaning, enrichment, popularity
+    from hexcab.plans import jobs
+
+    first = [tuple(r) for r in jobs.run_trip_week(spark, sf0001).collect()]
+    again = [tuple(r) for r in jobs.run_trip_week(spark, sf0001).collect()]
+    assert first == again and len(first) == 5
+    week = jobs.in_dates(jobs.green_trips(spark, sf0001), "2014-03-01", "2014-03-07")
+    direct = popularity.popularity_report(enrichment.enrich_trips(cleaning.clean_trips(week)))
+    assert first == [tuple(r) for r in direct.collect()]
