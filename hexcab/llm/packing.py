@@ -80,16 +80,19 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit numbers."""
-        split = [None if b"<|" in text else text.lower().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = set().union(*filter(None, split)).difference(self.known)
+        look, found, new = self.known.get, [], set()
+        for text in texts:
+            # A text that may spell a special token is encoded in one piece.
+            words = None if b"<|" in text else text.lower().split()
+            ids = [self._ids([text.decode()])[0]] if words is None else list(map(look, words))
+            if None in ids:
+                new.update(word for word, known in zip(words, ids) if known is None)
+            found.append((words, ids))
         if new:
             self._learn(new)
-        look = self.known.__getitem__
-        # A text that may spell a special token is encoded in one piece.
-        return [self._ids([text.decode()])[0] if words is None else b"".join(map(look, words))
-                for text, words in zip(texts, split)]
+        return [b"".join(map(self.known.__getitem__, words) if None in ids else ids) for words, ids in found]
 
 
 @lru_cache(maxsize=2)

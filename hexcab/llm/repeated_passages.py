@@ -26,6 +26,7 @@ PASSAGE_BYTES = 400
 SAMPLE_BYTES = 250
 # Windows hashed at once, which bounds the memory for a text of any length.
 _BLOCK = 1 << 17
+_PLACE = np.uint64((1 << 18) - 1)
 
 
 class PassageHasher:
@@ -72,15 +73,14 @@ def _runs(passage: int, sample: int):
                 data = np.frombuffer(text, np.uint8)
                 for block in range(0, len(data) - passage + 1, _BLOCK):
                     sums = hasher.sums(data[block:block + _BLOCK + passage - 1])
-                    low = _sliding_minimum(hasher.all(sums, sample), width)
+                    hashes = hasher.all(sums, sample)
+                    # The low bits hold the place, so that of equal strings the first counts.
+                    place = np.arange(len(hashes), dtype=np.uint64)
+                    low = _sliding_minimum((hashes & ~_PLACE) | place, width) & _PLACE
                     first = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
                     last = np.append(first[1:], len(low))
-                    # Text with a short period has one representative throughout: cut it into runs of usual length.
-                    if (last - first).max() > width:
-                        first = np.unique(np.concatenate([np.arange(a, b, width) for a, b in zip(first, last)]))
-                        last = np.append(first[1:], len(low))
                     whole = hasher.between(sums, first, last + passage - 1) + (last - first).astype(np.uint64)
-                    parts.append((np.full(len(first), row), first + block, last - first, low[first].view(np.int64), whole.view(np.int64)))
+                    parts.append((np.full(len(first), row), first + block, last - first, hashes[low[first]].view(np.int64), whole.view(np.int64)))
             rows, *columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, np.int64)] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row").take(pa.array(rows)), pa.array(columns[0].astype(np.int64)),
