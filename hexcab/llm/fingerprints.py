@@ -26,7 +26,7 @@ _ONES = sum(1 << (LANE_BITS * i) for i in range(LANES))
 _KEEP = _ONES * 0x3FFF
 _CARRY = _ONES << 14
 _WORD = 0xFFFFFFFF
-CLAUSE_END = r"\n|[.,;:!?]+"
+CLAUSE_END = r"\n|[.,;:!?]+\x20?"
 
 
 def fingerprint(text: Column) -> Column:
@@ -48,14 +48,16 @@ def fingerprint(text: Column) -> Column:
             hashes, F.lit(0).cast("long"), lambda total, h: (
                 total + F.call_function("shiftrightunsigned", h, k).bitwiseAND(F.lit(_ONES))).bitwiseAND(F.lit(_KEEP))))
 
+    def seeded(seed: int):
+        return lambda clause: F.xxhash64(clause, F.lit(seed))
+
     def clause_part(clauses: Column) -> Column:
         # Each inner transform binds its hashes once; written out, they would be computed for every lane.
-        sums = [F.get(F.transform(F.array(F.transform(clauses, lambda c, seed=seed: F.xxhash64(c, F.lit(seed)))), summed), F.lit(0))
-                for seed in range(CLAUSE_SEEDS)]
+        sums = [F.get(F.transform(F.array(F.transform(clauses, seeded(seed))), summed), F.lit(0)) for seed in range(CLAUSE_SEEDS)]
         return F.concat(*sums, F.array(F.size(clauses).cast("long")))
 
     return F.concat(F.get(F.transform(F.array(F.split(text, "\n")), exact), F.lit(0)),
-                    F.get(F.transform(F.array(F.split(text, CLAUSE_END)), clause_part), F.lit(0)))
+                    F.get(F.transform(F.array(F.filter(F.split(text, CLAUSE_END), lambda c: c != "")), clause_part), F.lit(0)))
 
 
 def combined(left: Column, right: Column, remove: bool = False) -> Column:
