@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .common import read_documents, stored, texts_of, word_hashes
 
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 3_000_000
 CLUSTERED_WORDS = 1000
 CLASSES = 32
 SWEEPS = 8
