@@ -24,12 +24,12 @@ from .components import connected_components
 SHINGLE_WORDS = 5
 BANDS, ROWS, LANE_BITS = 51, 5, 12
 THRESHOLD_PERCENT = 75
-# The estimate's standard error near the threshold is 0.027; candidates this
-# far below the threshold are still confirmed on their full sets.
-ESTIMATE_MARGIN = 0.12
-
-_LOW_BITS = sum(0x7FF << (LANE_BITS * i) for i in range(ROWS))
-_TOP_BITS = sum(0x800 << (LANE_BITS * i) for i in range(ROWS))
+# Where many documents of a group are nearly alike, a longer signature of 1,020
+# minima with 4 bits each tells them apart.
+FINE_WORDS, FINE_LANES, FINE_BITS = 68, 15, 4
+# Candidates four standard errors of the estimate below the threshold are
+# still confirmed on their full sets.
+MARGIN, FINE_MARGIN = 0.11, 0.057
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -49,9 +49,9 @@ def shingle_set(text: bytes) -> np.ndarray:
     return np.unique(mix(sums))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """One 64-bit word for each band: the low bits of its five minima."""
-    count = BANDS * ROWS
+def signature(shingles: np.ndarray, words: int = BANDS, lanes: int = ROWS, bits: int = LANE_BITS) -> np.ndarray:
+    """The low bits of minima under different hashes, ``lanes`` packed into each 64-bit word."""
+    count = words * lanes
     factors = odd_numbers(7, count).astype(np.uint32)[:, None] | np.uint32(1)
     masks = odd_numbers(11, count).astype(np.uint32)[:, None]
     values = (shingles ^ (shingles >> np.uint64(32))).astype(np.uint32)
@@ -59,8 +59,8 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     for start in range(0, len(values), 1024):
         np.minimum(minima, ((values[None, start:start + 1024] ^ masks) * factors).min(axis=1), out=minima)
     # The lowest bits of a product depend on few bits of its factors.
-    lanes = ((minima * np.uint32(0x9E3779B1)) >> np.uint32(32 - LANE_BITS)).astype(np.int64).reshape(BANDS, ROWS)
-    return (lanes << (LANE_BITS * np.arange(ROWS))).sum(axis=1)
+    low = ((minima * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)).astype(np.int64).reshape(words, lanes)
+    return (low << (bits * np.arange(lanes))).sum(axis=1)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,19 +80,25 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        column = pa.array([shingle_set(text).view(np.int64) for text in texts_of(batch)], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), column], ["node", "shingles"])
+        sets = [shingle_set(text) for text in texts_of(batch)]
+        fine = [signature(s, FINE_WORDS, FINE_LANES, FINE_BITS) for s in sets]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                                          pa.array(fine, pa.list_(pa.int64()))], ["node", "shingles", "fine"])
 
 
-def estimated_likeness(left: Column, right: Column) -> Column:
+def estimated_likeness(left: Column, right: Column, words: int = BANDS, lanes: int = ROWS, bits: int = LANE_BITS) -> Column:
     """Likeness of two signatures from the number of lanes that differ."""
+    top = sum(1 << (bits * i + bits - 1) for i in range(lanes))
+    low = top - sum(1 << (bits * i) for i in range(lanes))
+
     def differing(a: Column, b: Column) -> Column:
-        bits = a.bitwiseXOR(b)
-        return F.bit_count((bits.bitwiseAND(F.lit(_LOW_BITS)) + F.lit(_LOW_BITS)).bitwiseOR(bits).bitwiseAND(F.lit(_TOP_BITS)))
+        # Adding to a lane's low bits carries into its top bit unless they are all 0.
+        x = a.bitwiseXOR(b)
+        return F.bit_count((x.bitwiseAND(F.lit(low)) + F.lit(low)).bitwiseOR(x).bitwiseAND(F.lit(top)))
 
     apart = F.aggregate(F.zip_with(left, right, differing), F.lit(0), lambda total, x: total + x)
-    chance = 2.0 ** -LANE_BITS
-    return (1 - apart / (BANDS * ROWS) - chance) / (1 - chance)
+    chance = 2.0 ** -bits
+    return (1 - apart / (words * lanes) - chance) / (1 - chance)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -131,9 +137,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = THRESHOLD_PERCENT
     degrees = banded.groupBy("node").agg(F.count("*").alias("degree"))
     candidates = stored(nodes.join(degrees, "node").select("node", "degree", "n_shingles", "bands"), "candidates")
     wanted = documents.join(degrees.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    sets = stored(wanted.mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]), "shingles")
+    sets = stored(wanted.mapInArrow(_sets, "node long, shingles array<long>, fine array<long>").dropDuplicates(["node"]), "shingles")
 
-    alike = estimated_likeness(F.col("left.bands"), F.col("right.bands")) >= percent / 100 - ESTIMATE_MARGIN
+    alike = estimated_likeness(F.col("left.bands"), F.col("right.bands")) >= percent / 100 - MARGIN
     # Sizes alone rule out pairs: the smaller set must hold the threshold's share of the larger.
     sized = 100 * F.least("left.n_shingles", "right.n_shingles") >= percent * F.greatest("left.n_shingles", "right.n_shingles")
 
@@ -154,11 +160,17 @@ def near_duplicate_groups(documents: DataFrame, percent: int = THRESHOLD_PERCENT
     counts = placed.groupBy("band", "component").count()
     largest = counts.groupBy("band").agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("groups"))
     largest = largest.where("groups > 1").select("band", F.col("top.component").alias("largest"))
-    open_bands = stored(placed.join(largest, "band").join(candidates.select("node", "n_shingles", "bands"), "node"), "open_bands")
+    signed_nodes = candidates.select("node", "n_shingles", "bands").join(sets.select("node", "fine"), "node")
+    open_bands = stored(placed.join(largest, "band").join(signed_nodes, "node"), "open_bands")
     left, right = open_bands.where("component <> largest").alias("left"), open_bands.alias("right")
+    # A pair is looked at in the first band that it shares.
+    shared_bands = F.zip_with("left.bands", "right.bands", lambda a, b: a == b)
+    first = F.element_at("left.bands", F.array_position(shared_bands, F.lit(True)).cast("int"))
+    first = F.xxhash64((F.array_position(shared_bands, F.lit(True)) - 1).cast("int"), first) == F.col("left.band")
+    alike = estimated_likeness(F.col("left.fine"), F.col("right.fine"), FINE_WORDS, FINE_LANES, FINE_BITS) >= percent / 100 - FINE_MARGIN
     across = left.join(right, (F.col("left.band") == F.col("right.band")) & (F.col("left.component") != F.col("right.component"))
                        & ((F.col("right.component") == F.col("right.largest")) | (F.col("left.node") < F.col("right.node")))
-                       & sized & alike)
+                       & sized & first & alike)
     across = across.select(F.col("left.node").alias("a"), F.col("right.node").alias("b")).distinct()
     more = stored(_confirmed(across, sets, percent), "confirmed")
     if not more.isEmpty():
