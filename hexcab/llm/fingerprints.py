@@ -114,7 +114,7 @@ def with_next(documents: DataFrame) -> DataFrame:
     count = hash_buckets(spark)
     named = documents.where("doc_id is not null")
     cuts = named.approxQuantile("doc_id", [i / count for i in range(1, count)], 0.2 / count)
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="doc_id", outputCol="_range", handleInvalid="keep").transform(documents)
     ranged = ranged.withColumn("_range", F.coalesce(F.col("_range").cast("int"), F.lit(-1)))
     # One row for each range.
