@@ -60,14 +60,15 @@ def one_row_per_trip(df: DataFrame) -> DataFrame:
 
 
 def quarantine_invalid_trips(df: DataFrame) -> DataFrame:
-    """Trips that cleaning drops, one per trip_id, every source column kept,
-    plus a flag per failed rule."""
-    flagged = with_rule_flags(one_row_per_trip(df))
+    """Records that cleaning drops, repeats included, every source column
+    kept, plus a flag per failed rule."""
+    flagged = with_rule_flags(df)
     return flagged.where(F.col("bad_coordinates") | F.col("bad_passengers") | F.col("bad_distance"))
 
 
 def quarantine_summary(quarantined: DataFrame) -> DataFrame:
-    return quarantined.select("trip_id", "bad_coordinates", "bad_passengers", "bad_distance")
+    """The rules that each quarantined trip fails, one row per trip_id."""
+    return one_row_per_trip(quarantined).select("trip_id", "bad_coordinates", "bad_passengers", "bad_distance")
 
 
 def cleaning_rule_counts(df: DataFrame) -> DataFrame:
@@ -93,9 +94,9 @@ def cleaning_rule_counts(df: DataFrame) -> DataFrame:
 
 
 def duplicate_trip_report(df: DataFrame) -> DataFrame:
-    """Groups of two or more identical records (NULL = NULL, NaN = NaN)."""
+    """Trips recorded more than once; records with one trip_id are identical."""
     return (
-        df.groupBy(*df.columns)
+        df.groupBy("trip_id")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("trip_id", "copies")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import fresh_path
+
 
 def popularity_order(count_col: str, key: str) -> list[Column]:
     """Count descending, then key ascending with NULL last."""
@@ -52,6 +54,11 @@ def global_rank(df: DataFrame, order: list[Column], out: str = "rank") -> DataFr
         "_gr_pos": F.monotonically_increasing_id(),
     })
     ordered = ordered.withColumn("_gr_pos", F.col("_gr_pos") - F.shiftleft(F.col("_gr_part").cast("long"), 33))
+    # The rows are read twice, for the sizes and for the ranks: store them, so
+    # that both see the same partitions.
+    path = fresh_path(df.sparkSession, "ranked")
+    ordered.write.parquet(path)
+    ordered = df.sparkSession.read.parquet(path)
     sizes = ordered.groupBy("_gr_part").agg(F.count(F.lit(1)).alias("_gr_n"))
     # One row per partition: a running sum over it is cheap and bounded.
     offsets = sizes.withColumn(

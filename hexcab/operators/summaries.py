@@ -29,12 +29,12 @@ def positive_duration():
 def fare_consistency_check(df: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Trips whose total is missing, NaN, or off the sum of charges by more
     than the tolerance; NULL charges count as 0."""
-    trips = one_row_per_trip(df.select("trip_id", "total_amount", *CHARGE_COLUMNS))
+    trips = df.select("trip_id", "total_amount", *CHARGE_COLUMNS)
     expected = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in CHARGE_COLUMNS[1:]), F.coalesce(F.col(CHARGE_COLUMNS[0]), F.lit(0.0)))
     out = trips.select("trip_id", "total_amount", expected.alias("expected_total"))
     out = out.withColumn("difference", F.col("total_amount") - F.col("expected_total"))
     bad = F.col("total_amount").isNull() | F.isnan("total_amount") | (F.abs(F.col("difference")) > tolerance)
-    return out.where(bad).select("trip_id", "total_amount", "expected_total", "difference")
+    return one_row_per_trip(out.where(bad)).select("trip_id", "total_amount", "expected_total", "difference")
 
 
 def store_forward_share(df: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def route_duration_stats(enriched: DataFrame) -> DataFrame:
 
 def trip_duration_faults(df: DataFrame) -> DataFrame:
     """Trips with a missing time, a drop-off before pickup, or over 24 hours."""
-    trips = one_row_per_trip(df.select("trip_id", "pickup_datetime", "dropoff_datetime"))
+    trips = df.select("trip_id", "pickup_datetime", "dropoff_datetime")
     minutes = duration_minutes()
     missing = F.col("pickup_datetime").isNull() | F.col("dropoff_datetime").isNull()
     fault = (
@@ -93,7 +93,7 @@ def trip_duration_faults(df: DataFrame) -> DataFrame:
         .when(minutes > 24 * 60, F.lit("over_24h"))
     )
     out = trips.select("trip_id", fault.alias("fault"), F.when(~missing, minutes).alias("minutes"))
-    return out.where(F.col("fault").isNotNull())
+    return one_row_per_trip(out.where(F.col("fault").isNotNull()))
 
 
 def hourly_cell_demand(enriched: DataFrame) -> DataFrame:

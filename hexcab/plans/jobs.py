@@ -299,7 +299,7 @@ def refresh_report_after_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export_week_files(spark: SparkSession, sf_dir: str, first_day: str = WEEK_START, days: int = WEEK_DAYS) -> DataFrame:
     """Export the week once as daily CSV folders; return the exported records."""
     source = green_trips(spark, sf_dir)
-    path = table_path(spark, sf_dir, "week_export")
+    path = table_path(spark, sf_dir, f"week_export_{first_day}_{days}")
     exports.export_if_absent(spark, exports.week_records(source, first_day, days), path)
     return exports.read_export(spark, path, source.schema)
 
@@ -320,7 +320,7 @@ def verify_export_roundtrip(spark: SparkSession, sf_dir: str, first_day: str = W
 def run_trip_week(spark: SparkSession, sf_dir: str, start: str = WEEK_START, days: int = WEEK_DAYS) -> DataFrame:
     """Export, load, clean, enrich and report one week; restartable."""
     return pipeline.run_pipeline(spark, green_trips(spark, sf_dir), source_fields(spark, sf_dir),
-                                 table_path(spark, sf_dir, "trip_week"), start, days)
+                                 table_path(spark, sf_dir, f"trip_week_{start}_{days}"), start, days)
 
 
 # ---- sketches, graphs and models ---------------------------------------------

@@ -28,26 +28,24 @@ def load_daily_files(spark: SparkSession, lines: DataFrame, fields: DataFrame, b
                      target: str, quarantine: str) -> LoadResult:
     """Load landed daily files into the daily tables at ``target``.
 
-    ``before`` (may be None) is the state of the daily tables before the
-    load; it is copied to ``target`` first unless ``target`` already holds
-    it.  Days that have files are replaced by the files' good lines; the
-    others keep their rows.  Rejected lines go to ``quarantine``.
+    Days that have files are replaced by the files' good lines; other days
+    are not touched.  ``before`` (may be None) fills ``target`` on its first
+    load; later loads go on from what is there.  Rejected lines go to
+    ``quarantine``, and the rows loaded per shard to a table beside it.
     """
     good, rejected = landing.loaded_shards(lines, fields)
     rejected.write.mode("overwrite").parquet(quarantine)
     days = landing.shards_with_files(lines)
     if before is not None:
-        kept = before.join(days, "shard", "left_anti")
-        base = kept.unionByName(good.select(*before.columns))
-        base.write.mode("overwrite").partitionBy("shard").parquet(target)
-    else:
-        exports.replace_days(spark, good, target, days)
+        good = good.select(*before.columns)
+        if not exports.path_exists(spark, f"{target}/_SUCCESS"):
+            before.write.mode("overwrite").partitionBy("shard").parquet(target)
+    exports.replace_days(spark, good, target, days)
     tables = spark.read.parquet(target)
-    cols = ["shard"] + [c for c in tables.columns if c != "shard"]
-    tables = tables.select(*cols)
-    per_shard = spark.read.parquet(target).groupBy("shard").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    per_shard = per_shard.join(days, "shard", "left_semi")
-    return LoadResult(tables, spark.read.parquet(quarantine), per_shard)
+    tables = tables.select("shard", *[c for c in tables.columns if c != "shard"])
+    loaded = days.join(good.groupBy("shard").agg(F.count(F.lit(1)).alias("rows_loaded")), "shard", "left").na.fill(0)
+    loaded.write.mode("overwrite").parquet(f"{quarantine}_loaded")
+    return LoadResult(tables, spark.read.parquet(quarantine), spark.read.parquet(f"{quarantine}_loaded"))
 
 
 def build_report(spark: SparkSession, daily: DataFrame, workdir: str, k: int = 5) -> DataFrame:

@@ -34,7 +34,7 @@ CSV_OPTIONS = {
 }
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -42,7 +42,7 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
 
 
 def export_finished(spark: SparkSession, path: str) -> bool:
-    return _fs_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def week_records(df: DataFrame, first_day: str, days: int) -> DataFrame:
@@ -54,7 +54,8 @@ def week_records(df: DataFrame, first_day: str, days: int) -> DataFrame:
 def export_daily_csv(df: DataFrame, path: str) -> None:
     """Write one CSV folder per pickup day (``pickup_date=YYYY-MM-DD``)."""
     out = df.where(F.col("pickup_datetime").isNotNull()).withColumn("pickup_date", pickup_date())
-    (out.repartition("pickup_date").write.mode("overwrite")
+    # Gathers a day's rows, but splits a day too large for one task.
+    (out.hint("rebalance", "pickup_date").write.mode("overwrite")
         .options(**CSV_OPTIONS).partitionBy("pickup_date").csv(path))
 
 
@@ -80,7 +81,7 @@ def read_export(spark: SparkSession, path: str, source_schema: T.StructType) ->
                 F.col("value").alias("line"))
         .where(F.col("line") != header)
     )
-    parsed = parse_lines(lines, fields)
+    parsed = parse_lines(lines, fields, exported=True)
     day = F.to_date(F.regexp_extract("file_path", r"pickup_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
     return parsed.select(day.alias("pickup_date"), *[
         F.col(f"raw.`{f.name}`").cast(f.dataType).alias(f.name) for f in source_schema.fields])
@@ -104,7 +105,7 @@ def exported_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
 def load_export(spark: SparkSession, path: str, schema: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
     """Parse an export as landed daily files: (rows with shard, rejected lines)."""
     header = ";".join(n for n, _ in schema)
-    parsed = parse_lines(exported_lines(spark, path, header), schema)
+    parsed = parse_lines(exported_lines(spark, path, header), schema, exported=True)
     good = typed_rows(parsed, schema)
     name = F.regexp_extract("file_path", FILE_NAME_PATTERN, 0)
     shard = F.concat(F.lit("taxi_"), F.regexp_replace(F.regexp_extract(name, r"([0-9-]+)", 1), "-", ""))
@@ -132,9 +133,6 @@ def _drop_empty_days(spark: SparkSession, rows: DataFrame, target: str, days: Da
     empty = [r.shard for r in days.join(present, "shard", "left_anti").collect()]
     if not empty:
         return
-    jvm = spark.sparkContext._jvm
+    nothing = spark.createDataFrame([], rows.drop("shard").schema)
     for shard in empty:
-        p = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/shard={shard}")
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(p):
-            fs.delete(p, True)
+        nothing.write.mode("overwrite").parquet(f"{target.rstrip('/')}/shard={shard}")

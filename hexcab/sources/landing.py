@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import fresh_path
+
 # A landed file's name: taxi_YYYY-MM-DD.csv, compared exactly.
 FILE_NAME_PATTERN = r"^taxi_(\d{4})-(\d{2})-(\d{2})\.csv$"
 # What a numeric field may hold: a signed decimal number, optional point and
-# exponent; or the words Spark's CSV writer uses for NaN and the infinities,
-# so that an export of NaN loads back as NaN.
-NUMBER_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+# exponent.  Our own exports also hold the words for NaN and the infinities.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+EXPORTED_WORDS = r"^(NaN|[+-]?Infinity)$"
 # What a timestamp field may hold: YYYY-MM-DD HH:MM:SS with optional fraction.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
@@ -77,12 +79,13 @@ def landed_file_manifest(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_ok(column: str, catalog_type: str) -> Column:
+def _field_ok(column: str, catalog_type: str, exported: bool) -> Column:
     """True when a raw field value can be read as its type (NULL is fine)."""
     raw = F.col(column)
     kind = LOADED_TYPE.get(catalog_type, T.StringType())
     if isinstance(kind, T.DoubleType):
-        return raw.isNull() | raw.rlike(NUMBER_PATTERN)
+        number = raw.isNull() | raw.rlike(NUMBER_PATTERN)
+        return number | raw.rlike(EXPORTED_WORDS) if exported else number
     if isinstance(kind, T.TimestampNTZType):
         valid = F.expr(f"try_cast(`{column}` AS TIMESTAMP_NTZ)").isNotNull()
         return raw.isNull() | (raw.rlike(TIMESTAMP_PATTERN) & valid)
@@ -94,18 +97,20 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_number") > 1)
 
 
-def parse_lines(lines: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: list[tuple[str, str]], exported: bool = False) -> DataFrame:
     """Split each data line into raw string fields and judge it.
 
     ``lines`` holds data lines only (see :func:`data_lines`).  Output columns:
     file_path, line_number, ``raw`` (struct of strings, NULL for empty or
     missing fields), ``reason`` and ``field_name`` (NULL for good lines).
+    In lines of our own export, a quoted empty field is empty text and NaN and
+    the infinities are numbers.
     """
     names = [n for n, _ in schema]
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    # A field that is exactly "" holds the empty string; only a field with
-    # nothing in it is NULL.  Mark the former before the CSV parser sees it.
-    text = F.regexp_replace(text, '(^|;)""(?=;|$)', "$1" + EMPTY_MARK)
+    if exported:
+        # A field that is exactly "" holds the empty string; mark it before the CSV parser sees it.
+        text = F.regexp_replace(text, '(^|;)""(?=;|$)', "$1" + EMPTY_MARK)
     # Fields are separated by ';' outside double quotes.
     separators = F.length(F.regexp_replace(F.regexp_replace(text, '"[^"]*"', ""), "[^;]", ""))
     ddl = ", ".join(f"`c{n}` STRING" for n in range(len(names)))
@@ -123,7 +128,7 @@ def parse_lines(lines: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
         .alias(f"_r{n}") for n in range(len(names))
     ])
     parsed = parsed.withColumns({
-        f"_ok{n}": _field_ok(f"_r{n}", kind) for n, (_, kind) in enumerate(schema)
+        f"_ok{n}": _field_ok(f"_r{n}", kind, exported) for n, (_, kind) in enumerate(schema)
     })
     first_bad = F.coalesce(*[F.when(~F.col(f"_ok{n}"), F.lit(name)) for n, name in enumerate(names)])
     surplus = F.col("_fields") > len(names)
@@ -166,10 +171,15 @@ def late_file_records(lines: DataFrame, fields: DataFrame) -> DataFrame:
 
 
 def loaded_shards(lines: DataFrame, fields: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good rows with their shard, rejected lines) of the daily files."""
+    """(good rows with their shard, rejected lines) of the daily files.
+
+    The judged lines are stored, so that each is parsed once for both.
+    """
     schema = source_schema(fields)
     named = lines.where(file_name(F.col("file_path")).rlike(FILE_NAME_PATTERN))
-    parsed = parse_lines(data_lines(named), schema)
+    path = fresh_path(lines.sparkSession, "judged_lines")
+    parse_lines(data_lines(named), schema).write.parquet(path)
+    parsed = lines.sparkSession.read.parquet(path)
     good = typed_rows(parsed, schema).select(shard_of(F.col("file_path")).alias("shard"), *[n for n, _ in schema])
     rejected = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_number", "reason", "field_name")
     return good, rejected

@@ -23,6 +23,7 @@ from ..functions.trips import route
 from ..operators import cleaning, enrichment
 from ..operators.ranking import top_k_per_group
 from ..sources import landing
+from ..sources.exports import path_exists
 
 
 def clean_enrich(stream: DataFrame, keep: tuple[str, ...] = ("trip_id",)) -> DataFrame:
@@ -54,10 +55,9 @@ def run_partials(stream: DataFrame, reduce_batch: Callable[[DataFrame], DataFram
 
 
 def _read_partials(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(sink)
-    except Exception:
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], schema + ", batch long")
+    return spark.read.parquet(sink)
 
 
 # ---- per-batch reductions ---------------------------------------------------------
@@ -107,16 +107,17 @@ def late_record_monitor(stream: DataFrame, sink: str, checkpoint: str) -> None:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
+        seen = None
+        if path_exists(spark, sink):
             earlier = spark.read.parquet(sink).where(F.col("batch") < batch_id)
-            seen = earlier.agg(F.max("newest_pickup")).first()[0]
-        except Exception:
-            seen = None
+            seen = earlier.agg(F.max("newest_pickup").cast("string")).first()[0]
+        # As text the time keeps its clock reading in any session time zone.
+        newest_before = F.lit(seen).cast("timestamp_ntz")
         rows = batch.where(F.col("pickup_datetime").isNotNull())
         if seen is None:
             lag = F.lit(None).cast("double")
         else:
-            lag = F.timestamp_diff("SECOND", F.col("pickup_datetime"), F.lit(seen)) / 60.0
+            lag = F.timestamp_diff("SECOND", F.col("pickup_datetime"), newest_before) / 60.0
         stats = rows.agg(
             F.count(F.lit(1)).alias("records"),
             F.max("pickup_datetime").alias("newest_pickup"),
@@ -125,7 +126,7 @@ def late_record_monitor(stream: DataFrame, sink: str, checkpoint: str) -> None:
             F.avg(F.when(lag > 0, lag)).alias("avg_minutes_late"),
         )
         stats = stats.select(F.lit(batch_id).cast("long").alias("batch_id"), "*",
-                             F.lit(seen).cast("timestamp_ntz").alias("newest_before"))
+                             newest_before.alias("newest_before"))
         (stats.withColumn("batch", F.col("batch_id")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(sink))
 

@@ -105,3 +105,27 @@ def test_weekly_job_is_restartable_and_matches_direct_report(spark, sf0001):
     week = jobs.in_dates(jobs.green_trips(spark, sf0001), "2014-03-01", "2014-03-07")
     direct = popularity.popularity_report(enrichment.enrich_trips(cleaning.clean_trips(week)))
     assert first == [tuple(r) for r in direct.collect()]
+
+
+def test_landed_words_are_no_numbers_and_quoted_nothing_is_null(spark):
+    parsed = landing.parse_lines(_lines(spark, ['NaN;2;3', '"";2;3', 'Infinity;2;3']), FIELDS).orderBy("line_number").collect()
+    assert [r.reason for r in parsed] == ["bad_value", None, "bad_value"]
+    assert parsed[1].raw.a is None
+
+
+def test_later_loads_keep_earlier_ones(spark, tmp_path):
+    from hexcab.plans import pipeline
+
+    fields = spark.createDataFrame([("a", 1, "FLOAT"), ("b", 2, "STRING")], "field_name string, ordinal long, field_type string")
+    before = spark.createDataFrame([("taxi_20140301", 1.0, "old"), ("taxi_20140303", 3.0, "old")], "shard string, a double, b string")
+
+    def load(day, *lines):
+        rows = [(f"in/taxi_2014-03-{day}.csv", n, text) for n, text in enumerate(("a;b", *lines), 1)]
+        landed = spark.createDataFrame(rows, "file_path string, line_number long, line string")
+        return pipeline.load_daily_files(spark, landed, fields, before, str(tmp_path / "tables"), str(tmp_path / "bad"))
+
+    load("01", "5;new", "x;bad")
+    result = load("02", "6;new")
+    assert sorted(tuple(r) for r in result.tables.collect()) == [
+        ("taxi_20140301", 5.0, "new"), ("taxi_20140302", 6.0, "new"), ("taxi_20140303", 3.0, "old")]
+    assert [tuple(r) for r in result.loaded_per_shard.collect()] == [("taxi_20140302", 1)]

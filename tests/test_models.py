@@ -1,3 +1,5 @@
+import datetime as dt
+
 import os
 
 from pyspark.sql import functions as F
@@ -54,3 +56,17 @@ def test_forecast_beats_same_hour_last_week(spark, sf001):
                      F.count(F.lit(1))).first()
     assert row[2] == 50 * 24
     assert row[0] <= row[1]
+
+
+def test_absurd_fare_on_a_rare_route_scores_highest(spark):
+    from hexcab.operators.models import fare_outlier_scores
+
+    start = dt.datetime(2014, 3, 1, 8)
+    # Made-up trips: fares follow the distance, but for one on a route of its own.
+    rows = [(n, start, start + dt.timedelta(minutes=3 * (n % 9 + 1)), float(n % 9 + 1), 2.5 * (n % 9 + 1) + 3 + n % 5 / 10, "a", "b", 1) for n in range(200)]
+    rows += [(900, start, start + dt.timedelta(minutes=9), 3.0, 9999.0, "rare", "c", 1), (901, start, None, 3.0, 9.0, "a", "b", 1)]
+    ddl = ("trip_id long, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, trip_distance double, fare_amount double, "
+           "pickup_hexagon string, dropoff_hexagon string, passenger_count long")
+    scored = {r.trip_id: r for r in fare_outlier_scores(spark.createDataFrame(rows, ddl)).collect()}
+    assert max((r for r in scored.values() if r.score is not None), key=lambda r: r.score).trip_id == 900
+    assert len(scored) == 202 and scored[901].score is None and scored[901].reason == "incomplete"

@@ -128,3 +128,14 @@ def test_top_k_per_group_matches_brute_force(spark):
         order = sorted(tally.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[:5]
         expected += [(g, n + 1, key, c) for n, (key, c) in enumerate(order)]
     assert got == set(expected)
+
+
+def test_global_rank_keeps_all_rows_and_columns(spark):
+    from pyspark.sql import functions as F
+
+    from hexcab.operators.ranking import global_rank
+
+    df = spark.range(0, 20_000, 1, 7).select((F.col("id") * 7919 % 20_000).alias("n"), F.col("id").alias("other"), F.lit("x").alias("more"))
+    ranked = global_rank(df, [F.col("n").desc()])
+    assert ranked.where(F.col("rank") != 20_000 - F.col("n")).count() == 0
+    assert ranked.select("rank", "other").distinct().count() == 20_000
