@@ -16,14 +16,15 @@ def _usable(c: Column) -> Column:
 
 
 def positive(name: str) -> Column:
-    """``name > 0`` where NULL and NaN count as false (never NULL)."""
+    """``name > 0``, NaN excluded.  NULL for a missing value, so that a filter
+    on it reaches the scan."""
     c = F.col(name)
-    return F.coalesce(_usable(c) & (c > 0), F.lit(False))
+    return (c > 0) & ~F.isnan(c.cast("double"))
 
 
 def coordinates_ok(cols=COORDINATE_COLUMNS) -> Column:
-    """At least one coordinate is present, not NaN and not zero."""
-    return reduce(lambda a, b: a | b, [F.coalesce(_usable(F.col(c)) & (F.col(c) != 0), F.lit(False)) for c in cols])
+    """At least one coordinate is present, not NaN and not zero (never NULL)."""
+    return reduce(lambda a, b: a | b, [_usable(F.col(c)) & F.coalesce(F.col(c) != 0, F.lit(False)) for c in cols])
 
 
 def passengers_ok() -> Column:
@@ -35,7 +36,8 @@ def distance_ok() -> Column:
 
 
 def is_clean() -> Column:
-    """The three validity rules of the clean table, all at once."""
+    """The three validity rules of the clean table, all at once, for filters:
+    NULL counts as false."""
     return coordinates_ok() & passengers_ok() & distance_ok()
 
 
@@ -72,6 +74,11 @@ def route(pickup: str = "pickup_hexagon", dropoff: str = "dropoff_hexagon") -> C
     return F.concat(F.col(pickup), F.lit("-"), F.col(dropoff))
 
 
+def clock_hour(ts: str) -> Column:
+    """Start of a time's clock hour, whatever the session time zone."""
+    return F.to_date(F.col(ts)).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(F.col(ts)))
+
+
 def pickup_date(ts: str = "pickup_datetime") -> Column:
     return F.to_date(F.col(ts))
 

@@ -17,26 +17,6 @@ from ..functions.trips import coordinates_ok, distance_ok, is_clean, passengers_
 from ..schema import CLEAN_COLUMNS
 
 
-def filter_coordinates(df: DataFrame) -> DataFrame:
-    """Keep rows where at least one coordinate is present and non-zero."""
-    return df.where(coordinates_ok())
-
-
-def filter_passengers(df: DataFrame) -> DataFrame:
-    """Keep rows with ``passenger_count > 0``; NULL and NaN are dropped."""
-    return df.where(passengers_ok())
-
-
-def filter_distance(df: DataFrame) -> DataFrame:
-    """Keep rows with ``trip_distance > 0``; NULL and NaN are dropped."""
-    return df.where(distance_ok())
-
-
-def project_trip_columns(df: DataFrame) -> DataFrame:
-    """The 17 columns of the clean table, in order."""
-    return df.select(*CLEAN_COLUMNS)
-
-
 def clean_trips(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid trips with the 17 clean columns; repeats kept, values unchanged.
 
@@ -49,8 +29,8 @@ def with_rule_flags(df: DataFrame) -> DataFrame:
     """Add one boolean per cleaning rule, true when the row fails it."""
     return df.withColumns({
         "bad_coordinates": ~coordinates_ok(),
-        "bad_passengers": ~passengers_ok(),
-        "bad_distance": ~distance_ok(),
+        "bad_passengers": ~F.coalesce(passengers_ok(), F.lit(False)),
+        "bad_distance": ~F.coalesce(distance_ok(), F.lit(False)),
     })
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.trips import CLEAN_PREDICATE_SQL, is_clean, pickup_date
+from ..functions.trips import CLEAN_PREDICATE_SQL, clock_hour, is_clean, pickup_date
 from ..schema import CHARGE_COLUMNS
 from .cleaning import one_row_per_trip
 
@@ -65,7 +65,7 @@ def passenger_count_distribution(df: DataFrame) -> DataFrame:
     """Rows per passenger count in all records and in clean ones."""
     return df.groupBy("passenger_count").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.sum(is_clean().cast("long")).alias("clean_rows"),
+        F.count(F.when(is_clean(), 1)).alias("clean_rows"),
     )
 
 
@@ -99,7 +99,7 @@ def trip_duration_faults(df: DataFrame) -> DataFrame:
 def hourly_cell_demand(enriched: DataFrame) -> DataFrame:
     """Clean pickups per cell per clock hour; hours without trips are absent."""
     rows = enriched.where(F.col("pickup_datetime").isNotNull())
-    return rows.groupBy("pickup_hexagon", F.date_trunc("hour", "pickup_datetime").alias("pickup_hour")).agg(
+    return rows.groupBy("pickup_hexagon", clock_hour("pickup_datetime").alias("pickup_hour")).agg(
         F.count(F.lit(1)).alias("trips")
     )
 

@@ -3,8 +3,8 @@
 Each job takes a SparkSession and the folder that holds the tables
 (``green_trips``, ``trip_shards``, ``trip_file_lines``, ``source_fields`` as
 Parquet) and returns a DataFrame.  Jobs that must store a table write it under
-the session's shared folder (see :mod:`hexcab.session`) and return what they
-read back, so the result is what a downstream consumer would see.
+the session's shared folder (see :mod:`hexcab.session`), or at ``target`` where
+that is given, and return what they read back, so the result is what a downstream consumer would see.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cells import with_cell
 from ..functions.trips import pickup_date
-from ..operators import cleaning, daily, enrichment, graph, models, popularity, sketches, summaries
+from ..operators import cleaning, daily, enrichment, graph, models, popularity, sketches, summaries, timelines
 from ..session import fresh_path, table_path
 from ..sources import exports, landing
 from ..sources.tables import read_table
@@ -29,9 +29,10 @@ SPAN_FIRST = "2014-02-22"
 SPAN_LAST = "2014-03-14"
 
 
-def _write(df: DataFrame, spark: SparkSession, sf_dir: str, name: str, *, order: str | None = None) -> DataFrame:
-    """Store ``df`` as table ``name``, replacing any earlier one; read it back."""
-    path = table_path(spark, sf_dir, name)
+def _write(df: DataFrame, spark: SparkSession, sf_dir: str, name: str, target: str | None, *, order: str | None = None) -> DataFrame:
+    """Store ``df`` at ``target``, or else as table ``name`` in the shared
+    folder, replacing any earlier one; read it back."""
+    path = target or table_path(spark, sf_dir, name)
     df.write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
     return out.orderBy(order) if order else out
@@ -71,21 +72,21 @@ def in_dates(df: DataFrame, first: str, last: str) -> DataFrame:
 
 # ---- clean, enrich, report -------------------------------------------------
 
-def clean_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+def clean_trips(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """All daily tables, valid trips only, the 17 clean columns; stored."""
-    return _write(cleaning.clean_trips(trip_shards(spark, sf_dir)), spark, sf_dir, "clean_trips")
+    return _write(cleaning.clean_trips(trip_shards(spark, sf_dir)), spark, sf_dir, "clean_trips", target)
 
 
-def enrich_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+def enrich_trips(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Clean trips of the daily tables with daypart and cells; stored."""
     enriched = enrichment.enrich_trips(cleaning.clean_trips(trip_shards(spark, sf_dir)))
-    return _write(enriched, spark, sf_dir, "enriched_trips")
+    return _write(enriched, spark, sf_dir, "enriched_trips", target)
 
 
-def popularity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+def popularity_report(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Top five pickup cells, drop-off cells and routes of the daily tables."""
     enriched = enrichment.enrich_trips(cleaning.clean_trips(trip_shards(spark, sf_dir)))
-    return _write(popularity.popularity_report(enriched), spark, sf_dir, "popularity_report", order="rank")
+    return _write(popularity.popularity_report(enriched), spark, sf_dir, "popularity_report", target, order="rank")
 
 
 def popularity_report_range(spark: SparkSession, sf_dir: str, first: str = SPAN_FIRST, last: str = SPAN_LAST,
@@ -229,9 +230,9 @@ def trip_duration_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---- record quality ---------------------------------------------------------
 
-def quarantine_invalid_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quarantine_invalid_trips(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Store failing trips with all source columns; return their rule flags."""
-    stored = _write(cleaning.quarantine_invalid_trips(green_trips(spark, sf_dir)), spark, sf_dir, "quarantined_trips")
+    stored = _write(cleaning.quarantine_invalid_trips(green_trips(spark, sf_dir)), spark, sf_dir, "quarantined_trips", target)
     return cleaning.quarantine_summary(stored)
 
 
@@ -243,8 +244,8 @@ def duplicate_trip_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaning.duplicate_trip_report(green_trips(spark, sf_dir))
 
 
-def dedupe_trip_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _write(cleaning.dedupe_trip_records(green_trips(spark, sf_dir)), spark, sf_dir, "deduped_trips")
+def dedupe_trip_records(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    return _write(cleaning.dedupe_trip_records(green_trips(spark, sf_dir)), spark, sf_dir, "deduped_trips", target)
 
 
 def trip_quality_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -278,11 +279,11 @@ def shard_row_counts(spark: SparkSession, sf_dir: str, first_day: str = "2014-02
     return daily.shard_row_counts(trip_shards(spark, sf_dir), first_day, days)
 
 
-def load_daily_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_daily_files(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Load the landed files over the daily tables; return the tables after it."""
     result = pipeline.load_daily_files(
         spark, trip_file_lines(spark, sf_dir), source_fields(spark, sf_dir), trip_shards(spark, sf_dir),
-        table_path(spark, sf_dir, "daily_tables"), table_path(spark, sf_dir, "rejected_lines"),
+        target or table_path(spark, sf_dir, "daily_tables"), table_path(spark, sf_dir, "rejected_lines"),
     )
     return result.tables
 
@@ -293,7 +294,14 @@ def refresh_report_after_load(spark: SparkSession, sf_dir: str) -> DataFrame:
         spark, trip_file_lines(spark, sf_dir), source_fields(spark, sf_dir), trip_shards(spark, sf_dir),
         table_path(spark, sf_dir, "refresh_daily_tables"), table_path(spark, sf_dir, "refresh_rejected_lines"),
     )
-    return pipeline.build_report(spark, result.tables, table_path(spark, sf_dir, "refresh"))
+    return pipeline.build_report(result.tables, pipeline.Tables.under(table_path(spark, sf_dir, "refresh")))
+
+
+def catch_up_daily_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the landed files one day per run; rows per daily table after each."""
+    work = fresh_path(spark, "catch_up")
+    return pipeline.catch_up_daily_loads(
+        spark, trip_file_lines(spark, sf_dir), source_fields(spark, sf_dir), trip_shards(spark, sf_dir), f"{work}/daily", f"{work}/rejected")
 
 
 def export_week_files(spark: SparkSession, sf_dir: str, first_day: str = WEEK_START, days: int = WEEK_DAYS) -> DataFrame:
@@ -312,7 +320,7 @@ def verify_export_roundtrip(spark: SparkSession, sf_dir: str, first_day: str = W
     week = exports.week_records(source, first_day, days).where(F.col("pickup_datetime").isNotNull())
     exports.export_daily_csv(week, f"{path}/export")
     schema = landing.source_schema(source_fields(spark, sf_dir))
-    loaded, _ = exports.load_export(spark, f"{path}/export", schema)
+    loaded = exports.load_export(spark, f"{path}/export", schema)
     loaded.write.mode("overwrite").partitionBy("shard").parquet(f"{path}/daily")
     return daily.compare_by_day(week, spark.read.parquet(f"{path}/daily"), [n for n, _ in schema])
 
@@ -323,6 +331,20 @@ def run_trip_week(spark: SparkSession, sf_dir: str, start: str = WEEK_START, day
                                  table_path(spark, sf_dir, f"trip_week_{start}_{days}"), start, days)
 
 
+# ---- trips in time ------------------------------------------------------------
+
+def trips_under_way(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return timelines.trips_under_way(clean_green(spark, sf_dir, keep=("trip_id",)))
+
+
+def next_pickup_wait(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return timelines.next_pickup_wait(enriched_green(spark, sf_dir))
+
+
+def shareable_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return timelines.shareable_trips(enriched_green(spark, sf_dir, keep=("trip_id",)))
+
+
 # ---- sketches, graphs and models ---------------------------------------------
 
 def approx_distinct_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -357,6 +379,10 @@ def cell_ring_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     return graph.cell_ring_demand(pickup_side(spark, sf_dir))
 
 
+def travel_time_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return graph.travel_time_map(enriched_green(spark, sf_dir))
+
+
 def tip_amount_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return models.tip_amount_model(green_trips(spark, sf_dir))
 
@@ -375,3 +401,7 @@ def fare_outlier_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pickup_point_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return models.pickup_point_clusters(clean_green(spark, sf_dir))
+
+
+def daily_zone_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return models.daily_zone_summary(clean_green(spark, sf_dir))

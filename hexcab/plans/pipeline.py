@@ -17,6 +17,21 @@ from ..operators import cleaning, enrichment, popularity
 from ..sources import exports, landing
 
 
+@dataclass(frozen=True)
+class Tables:
+    """Paths of the tables that a report run stores."""
+
+    daily: str
+    clean: str
+    enriched: str
+    report: str
+    rejected: str
+
+    @classmethod
+    def under(cls, folder: str) -> Tables:
+        return cls(*[f"{folder.rstrip('/')}/{name}" for name in ("daily", "clean", "enriched", "report", "rejected")])
+
+
 @dataclass
 class LoadResult:
     tables: DataFrame       # the daily tables after the load
@@ -24,6 +39,13 @@ class LoadResult:
     loaded_per_shard: DataFrame
 
 
+def _replace(df: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Store ``df`` at ``path`` in place of what is there; read it back."""
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    # With the schema given, a table without any row can be read too.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def load_daily_files(spark: SparkSession, lines: DataFrame, fields: DataFrame, before: DataFrame | None,
                      target: str, quarantine: str) -> LoadResult:
     """Load landed daily files into the daily tables at ``target``.
@@ -34,39 +56,70 @@ def load_daily_files(spark: SparkSession, lines: DataFrame, fields: DataFrame, b
     ``quarantine``, and the rows loaded per shard to a table beside it.
     """
     good, rejected = landing.loaded_shards(lines, fields)
-    rejected.write.mode("overwrite").parquet(quarantine)
+    rejected = _replace(rejected, quarantine)
     days = landing.shards_with_files(lines)
     if before is not None:
         good = good.select(*before.columns)
         if not exports.path_exists(spark, f"{target}/_SUCCESS"):
             before.write.mode("overwrite").partitionBy("shard").parquet(target)
     exports.replace_days(spark, good, target, days)
-    tables = spark.read.parquet(target)
-    tables = tables.select("shard", *[c for c in tables.columns if c != "shard"])
     loaded = days.join(good.groupBy("shard").agg(F.count(F.lit(1)).alias("rows_loaded")), "shard", "left").na.fill(0)
-    loaded.write.mode("overwrite").parquet(f"{quarantine}_loaded")
-    return LoadResult(tables, spark.read.parquet(quarantine), spark.read.parquet(f"{quarantine}_loaded"))
+    tables = spark.read.schema(good.schema).parquet(target).select("shard", *[c for c in good.columns if c != "shard"])
+    return LoadResult(tables, rejected, _replace(loaded, f"{quarantine}_loaded"))
+
+
+def catch_up_daily_loads(spark: SparkSession, lines: DataFrame, fields: DataFrame, before: DataFrame,
+                         target: str, quarantine: str) -> DataFrame:
+    """Load landed files day by day, as if one run a day had taken them.
+
+    Returns the rows of every daily table after every run; ``replaced`` marks
+    the table that the run loaded.
+    """
+    lines = lines.withColumn("_date", landing.file_date(F.col("file_path"))).where("_date IS NOT NULL")
+    history = None
+    # One run per date of the files' names.
+    for (day,) in lines.select("_date").distinct().orderBy("_date").collect():
+        arrived = lines.where(F.col("_date") == F.lit(day)).drop("_date")
+        tables = load_daily_files(spark, arrived, fields, before, target, f"{quarantine}/{day}").tables
+        rows = tables.groupBy("shard").agg(F.count("*").alias("row_count")).select(
+            F.lit(day).alias("run_date"), "shard", "row_count", (F.col("shard") == F.date_format(F.lit(day), "'taxi_'yyyyMMdd")).alias("replaced"))
+        # Stored before the next run changes the tables.
+        rows = _replace(rows, f"{quarantine}/{day}_tables")
+        history = rows if history is None else history.union(rows)
+    if history is None:
+        return spark.createDataFrame([], "run_date date, shard string, row_count long, replaced boolean")
+    return history
+
+
+def build_report(daily: DataFrame, tables: Tables, k: int = 5) -> DataFrame:
+    """daily tables -> clean -> enriched -> report, each stored."""
+    clean = _replace(cleaning.clean_trips(daily), tables.clean)
+    enriched = _replace(enrichment.enrich_trips(clean), tables.enriched)
+    return _replace(popularity.popularity_report(enriched, k), tables.report).orderBy("rank")
 
 
-def build_report(spark: SparkSession, daily: DataFrame, workdir: str, k: int = 5) -> DataFrame:
-    """clean -> enriched -> report, each stored under ``workdir``."""
-    clean = cleaning.clean_trips(daily)
-    clean.write.mode("overwrite").parquet(f"{workdir}/clean")
-    enriched = enrichment.enrich_trips(spark.read.parquet(f"{workdir}/clean"))
-    enriched.write.mode("overwrite").parquet(f"{workdir}/enriched")
-    report = popularity.popularity_report(spark.read.parquet(f"{workdir}/enriched"), k)
-    report.write.mode("overwrite").parquet(f"{workdir}/report")
-    return spark.read.parquet(f"{workdir}/report").orderBy("rank")
+def build_tables_from_folder(spark: SparkSession, folder: str, fields: DataFrame, tables: Tables) -> DataFrame:
+    """Load a folder of daily CSV files and build all tables up to the report.
+
+    Returns the rows of each table stored.  A table goes by the last part of
+    its path, a daily one by its day: taxi_YYYYMMDD.
+    """
+    lines = landing.numbered_lines(landing.open_landed_files(spark.read, folder))
+    good, rejected = landing.loaded_shards(lines, fields)
+    rejected = _replace(rejected, tables.rejected)
+    daily = _replace(good, tables.daily, "shard")
+    build_report(daily, tables)
+    days = landing.shards_with_files(lines).join(daily.groupBy("shard").agg(F.count("*").alias("row_count")), "shard", "left")
+    counts = days.select(F.col("shard").alias("table_name"), F.coalesce("row_count", F.lit(0)).alias("row_count"))
+    for path in (tables.clean, tables.enriched, tables.report, tables.rejected):
+        counts = counts.union(spark.read.parquet(path).select(F.lit(path.rsplit("/", 1)[-1]), F.count("*")))
+    return counts
 
 
 def run_pipeline(spark: SparkSession, source: DataFrame, fields: DataFrame, workdir: str, start: str,
                  days: int = 7) -> DataFrame:
     """Export, load, clean, enrich and report one week as a restartable job."""
-    export_dir = f"{workdir}/export"
+    export_dir, tables = f"{workdir}/export", Tables.under(workdir)
     exports.export_if_absent(spark, exports.week_records(source, start, days), export_dir)
-    schema = landing.source_schema(fields)
-    good, rejected = exports.load_export(spark, export_dir, schema)
-    rejected.write.mode("overwrite").parquet(f"{workdir}/rejected")
-    good.write.mode("overwrite").partitionBy("shard").parquet(f"{workdir}/daily")
-    return build_report(spark, spark.read.parquet(f"{workdir}/daily"), workdir)
-
+    daily = exports.load_export(spark, export_dir, landing.source_schema(fields))
+    return build_report(_replace(daily, tables.daily, "shard"), tables)

@@ -8,7 +8,9 @@ export (no marker) writes it again from scratch.
 
 Writer options keep values exact on reload: microsecond timestamps, quotes
 escaped by doubling, no trimming of spaces, and NULL (empty field) kept apart
-from the empty string (written as "").
+from the empty string (written as "").  Text may hold separators, quotes and
+line breaks.  A record with a line break can't be found by a task that starts
+in the middle of a file, so files are read whole; their length is limited.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.trips import pickup_date
-from .landing import FILE_NAME_PATTERN, parse_lines, typed_rows
+from .landing import LOADED_TYPE
 
 CSV_OPTIONS = {
     "sep": ";",
@@ -32,6 +34,7 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+RECORDS_PER_FILE = 1_000_000
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -56,7 +59,7 @@ def export_daily_csv(df: DataFrame, path: str) -> None:
     out = df.where(F.col("pickup_datetime").isNotNull()).withColumn("pickup_date", pickup_date())
     # Gathers a day's rows, but splits a day too large for one task.
     (out.hint("rebalance", "pickup_date").write.mode("overwrite")
-        .options(**CSV_OPTIONS).partitionBy("pickup_date").csv(path))
+        .options(**CSV_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE).partitionBy("pickup_date").csv(path))
 
 
 def export_if_absent(spark: SparkSession, df: DataFrame, path: str) -> bool:
@@ -70,48 +73,20 @@ def export_if_absent(spark: SparkSession, df: DataFrame, path: str) -> bool:
 def read_export(spark: SparkSession, path: str, source_schema: T.StructType) -> DataFrame:
     """Read an export back with the source schema plus its pickup_date.
 
-    Lines are split by the landed-file parser, so NULL (empty field) and the
-    empty string (a quoted empty field) stay apart.
+    A record that doesn't fit the schema means a damaged export and stops the
+    job.
     """
-    header = ";".join(f.name for f in source_schema.fields)
-    fields = [(f.name, "STRING") for f in source_schema.fields]
-    lines = (
-        spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(path)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.lit(None).cast("long").alias("line_number"),
-                F.col("value").alias("line"))
-        .where(F.col("line") != header)
-    )
-    parsed = parse_lines(lines, fields, exported=True)
-    day = F.to_date(F.regexp_extract("file_path", r"pickup_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
-    return parsed.select(day.alias("pickup_date"), *[
-        F.col(f"raw.`{f.name}`").cast(f.dataType).alias(f.name) for f in source_schema.fields])
-
-
-def exported_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
-    """Data lines of an export, with the daily file name each day's files stand for."""
-    lines = (
-        spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(path)
-        .select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("line"))
-        .where(F.col("line") != header)
-    )
-    day = F.regexp_extract(F.col("_path"), r"pickup_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    return lines.select(
-        F.concat(F.lit("taxi_"), day, F.lit(".csv")).alias("file_path"),
-        F.lit(None).cast("long").alias("line_number"),
-        "line",
-    )
-
-
-def load_export(spark: SparkSession, path: str, schema: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
-    """Parse an export as landed daily files: (rows with shard, rejected lines)."""
-    header = ";".join(n for n, _ in schema)
-    parsed = parse_lines(exported_lines(spark, path, header), schema, exported=True)
-    good = typed_rows(parsed, schema)
-    name = F.regexp_extract("file_path", FILE_NAME_PATTERN, 0)
-    shard = F.concat(F.lit("taxi_"), F.regexp_replace(F.regexp_extract(name, r"([0-9-]+)", 1), "-", ""))
-    good = good.select(shard.alias("shard"), *[n for n, _ in schema])
-    rejected = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_number", "reason", "field_name")
-    return good, rejected
+    # An empty field is NULL and a quoted empty one is empty text: NULL gets a
+    # stand-in that no text holds, so that the reader keeps the two apart.
+    options = CSV_OPTIONS | {"nullValue": "\u0000NULL\u0000", "emptyValue": "", "multiLine": "true", "lineSep": "\n", "mode": "FAILFAST"}
+    rows = spark.read.schema(source_schema).options(**options).csv(path)
+    return rows.select(F.col("pickup_date").cast("date").alias("pickup_date"), *[f.name for f in source_schema.fields])
+
+
+def load_export(spark: SparkSession, path: str, schema: list[tuple[str, str]]) -> DataFrame:
+    """An export as rows of the daily tables: their shard and typed fields."""
+    rows = read_export(spark, path, T.StructType([T.StructField(name, LOADED_TYPE[kind]) for name, kind in schema]))
+    return rows.select(F.date_format("pickup_date", "'taxi_'yyyyMMdd").alias("shard"), *[name for name, _ in schema])
 
 
 def replace_days(spark: SparkSession, rows: DataFrame, target: str, days: DataFrame | None = None) -> None:

@@ -13,24 +13,21 @@ lines are accepted: missing trailing fields are NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from ..session import fresh_path
 
 # A landed file's name: taxi_YYYY-MM-DD.csv, compared exactly.
 FILE_NAME_PATTERN = r"^taxi_(\d{4})-(\d{2})-(\d{2})\.csv$"
 # What a numeric field may hold: a signed decimal number, optional point and
-# exponent.  Our own exports also hold the words for NaN and the infinities.
+# exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-EXPORTED_WORDS = r"^(NaN|[+-]?Infinity)$"
 # What a timestamp field may hold: YYYY-MM-DD HH:MM:SS with optional fraction.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
-# Stands in for a quoted empty field while a line is split.
-EMPTY_MARK = "\u0001"
-
 # Catalog type name -> Spark type of the loaded column (integers widened).
 LOADED_TYPE = {
     "INTEGER": T.DoubleType(),
@@ -70,6 +67,35 @@ def file_date(path: Column) -> Column:
     return F.when(name.rlike(FILE_NAME_PATTERN), F.to_date(F.regexp_extract(name, r"^taxi_([0-9-]+)\.csv$", 1)))
 
 
+def open_landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The text lines of all daily files in ``folder`` and its subfolders.
+
+    Takes a batch or a stream reader.  :func:`numbered_lines` gives the lines
+    their numbers.
+    """
+    lines = reader.format("text").options(lineSep="\n", pathGlobFilter="taxi_*.csv", recursiveFileLookup=True).load(folder)
+    return lines.select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_start"),
+                        F.col("value").alias("line"))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """(file_path, line_number, line) of lines from :func:`open_landed_files`.
+
+    Spark reads a large file in several blocks.  A line's number is its place
+    in its block plus the lines of the blocks before, so no task needs to see
+    a whole file.
+    """
+    # The lines are read twice, for the sizes and for the numbers: store them,
+    # so that both see the same places.
+    path = fresh_path(lines.sparkSession, "landed_lines")
+    lines.withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    lines = lines.sparkSession.read.parquet(path)
+    blocks = lines.groupBy("file_path", "_start").agg(F.min("_place").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy("file_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_path", "_start", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return lines.join(blocks, ["file_path", "_start"]).select("file_path", (F.col("_place") + F.col("_shift")).alias("line_number"), "line")
+
+
 def landed_file_manifest(lines: DataFrame) -> DataFrame:
     """One row per landed file with a daily name: its shard and data lines."""
     named = lines.where(file_name(F.col("file_path")).rlike(FILE_NAME_PATTERN))
@@ -79,13 +105,12 @@ def landed_file_manifest(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_ok(column: str, catalog_type: str, exported: bool) -> Column:
+def _field_ok(column: str, catalog_type: str) -> Column:
     """True when a raw field value can be read as its type (NULL is fine)."""
     raw = F.col(column)
     kind = LOADED_TYPE.get(catalog_type, T.StringType())
     if isinstance(kind, T.DoubleType):
-        number = raw.isNull() | raw.rlike(NUMBER_PATTERN)
-        return number | raw.rlike(EXPORTED_WORDS) if exported else number
+        return raw.isNull() | raw.rlike(NUMBER_PATTERN)
     if isinstance(kind, T.TimestampNTZType):
         valid = F.expr(f"try_cast(`{column}` AS TIMESTAMP_NTZ)").isNotNull()
         return raw.isNull() | (raw.rlike(TIMESTAMP_PATTERN) & valid)
@@ -97,20 +122,15 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_number") > 1)
 
 
-def parse_lines(lines: DataFrame, schema: list[tuple[str, str]], exported: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
     """Split each data line into raw string fields and judge it.
 
     ``lines`` holds data lines only (see :func:`data_lines`).  Output columns:
     file_path, line_number, ``raw`` (struct of strings, NULL for empty or
     missing fields), ``reason`` and ``field_name`` (NULL for good lines).
-    In lines of our own export, a quoted empty field is empty text and NaN and
-    the infinities are numbers.
     """
     names = [n for n, _ in schema]
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    if exported:
-        # A field that is exactly "" holds the empty string; mark it before the CSV parser sees it.
-        text = F.regexp_replace(text, '(^|;)""(?=;|$)', "$1" + EMPTY_MARK)
     # Fields are separated by ';' outside double quotes.
     separators = F.length(F.regexp_replace(F.regexp_replace(text, '"[^"]*"', ""), "[^;]", ""))
     ddl = ", ".join(f"`c{n}` STRING" for n in range(len(names)))
@@ -124,11 +144,10 @@ def parse_lines(lines: DataFrame, schema: list[tuple[str, str]], exported: bool
     # expression of its own; a single nested expression over all fields would
     # compile into one method too large for the JIT.
     parsed = parsed.select("file_path", "line_number", "_fields", *[
-        F.when(F.col(f"_csv.c{n}") == EMPTY_MARK, F.lit("")).when(F.col(f"_csv.c{n}") != "", F.col(f"_csv.c{n}"))
-        .alias(f"_r{n}") for n in range(len(names))
+        F.when(F.col(f"_csv.c{n}") != "", F.col(f"_csv.c{n}")).alias(f"_r{n}") for n in range(len(names))
     ])
     parsed = parsed.withColumns({
-        f"_ok{n}": _field_ok(f"_r{n}", kind, exported) for n, (_, kind) in enumerate(schema)
+        f"_ok{n}": _field_ok(f"_r{n}", kind) for n, (_, kind) in enumerate(schema)
     })
     first_bad = F.coalesce(*[F.when(~F.col(f"_ok{n}"), F.lit(name)) for n, name in enumerate(names)])
     surplus = F.col("_fields") > len(names)

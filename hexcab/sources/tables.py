@@ -10,8 +10,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_trips(spark: SparkSession, source: str) -> DataFrame:
-    """Read every column of a trip table given as a Parquet path or a table name."""
-    if "/" in source or source.endswith(".parquet"):
-        return spark.read.parquet(source)
-    return spark.read.table(source)
+def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Table ``name`` as a stream of its files, later ones included."""
+    path = f"{base_dir.rstrip('/')}/{name}.parque"
+    # A stream takes a plain path for a folder.  A pattern finds a single file too.
+    return spark.readStream.schema(spark.read.parquet(f"{path}t").schema).parquet(f"{path}[t]")

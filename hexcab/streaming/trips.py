@@ -1,12 +1,9 @@
 """Structured Streaming jobs over arriving trip records and landed files.
 
-Counting streams do not keep per-group state.  Each micro-batch is reduced to
-partial counts, and ``foreachBatch`` writes them as that batch's own partition
-of a partials table (``batch=<id>``) with dynamic overwrite.  A batch that is
-replayed after a failure rewrites the same partition, so nothing is counted
-twice; the result is the sum of all partials.  Because no state is released,
-a record that arrives days late still lands in its window, and state never
-has to grow with the number of windows.
+Counting streams keep their counts in a table instead of Spark's state store.
+``foreachBatch`` adds each micro-batch to the totals before it and stores the
+new totals.  No count is ever released, so a record that arrives days late
+still lands in its hour.
 
 Progress (which input has been read) lives in the query's checkpoint folder,
 so a restarted query resumes where it stopped.
@@ -19,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.trips import route
+from ..functions.trips import clock_hour, route
 from ..operators import cleaning, enrichment
 from ..operators.ranking import top_k_per_group
 from ..sources import landing
@@ -31,73 +28,74 @@ def clean_enrich(stream: DataFrame, keep: tuple[str, ...] = ("trip_id",)) -> Dat
     return enrichment.enrich_trips(cleaning.clean_trips(stream, keep), keep=keep)
 
 
-def run_append(stream: DataFrame, sink: str, checkpoint: str, *, until_drained: bool = True) -> None:
-    """Append the stream's rows to a Parquet table; exactly once per row."""
-    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    if until_drained:
-        writer = writer.trigger(availableNow=True)
-    writer.start(sink).awaitTermination()
+def run_append(stream: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append all rows that have arrived to a Parquet table; exactly once per row."""
+    (stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start(sink).awaitTermination())
 
 
-def run_partials(stream: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
-                 *, until_drained: bool = True) -> None:
-    """Write ``reduce_batch(batch)`` of every micro-batch to ``sink/batch=<id>``."""
+def _each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True).start().awaitTermination()
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        part = reduce_batch(batch).withColumn("batch", F.lit(batch_id).cast("long"))
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(sink))
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    if until_drained:
-        writer = writer.trigger(availableNow=True)
-    writer.start().awaitTermination()
+def _write_batch(df: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
+    """Store a batch's rows as its own partition; a repeated batch replaces it."""
+    (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions, "batch").parquet(path))
 
 
-def _read_partials(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], schema + ", batch long")
-    return spark.read.parquet(sink)
+# ---- running counts ------------------------------------------------------------------
 
+def run_totals(stream: DataFrame, count_batch: Callable[[DataFrame], DataFrame], table: str, checkpoint: str) -> None:
+    """Keep the sums of ``trips`` over all batches, per value of the other
+    columns of ``count_batch(batch)``, up to date at ``table``.
 
-# ---- per-batch reductions ---------------------------------------------------------
+    Two copies take turns: a batch reads the totals before it from one and
+    replaces the other.  So a batch that is repeated after a failure starts
+    from the same totals and counts nothing twice.
+    """
 
-def cell_count_partials(batch: DataFrame) -> DataFrame:
-    rows = clean_enrich(batch, keep=())
-    return rows.groupBy("pickup_hexagon").agg(F.count(F.lit(1)).alias("trips"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = count_batch(batch)
+        keys = [c for c in totals.columns if c != "trips"]
+        before = f"{table}/{(batch_id + 1) % 2}"
+        if batch_id > 0 and path_exists(batch.sparkSession, before):
+            totals = totals.unionByName(batch.sparkSession.read.parquet(before).drop("batch"))
+            totals = totals.groupBy(*keys).agg(F.sum("trips").alias("trips"))
+        totals.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{table}/{batch_id % 2}")
 
+    _each_batch(stream, write, checkpoint)
 
-def hourly_cell_partials(batch: DataFrame) -> DataFrame:
-    rows = clean_enrich(batch, keep=()).where(F.col("pickup_datetime").isNotNull())
-    return rows.groupBy("pickup_hexagon", F.date_trunc("hour", "pickup_datetime").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("trips"))
 
+def read_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The totals that :func:`run_totals` stored last."""
+    copies = [f"{table}/{n}" for n in (0, 1) if path_exists(spark, f"{table}/{n}/_SUCCESS")]
+    both = spark.read.parquet(*copies)
+    return both.where(F.col("batch") == both.select(F.max("batch")).scalar()).drop("batch")
 
-def hourly_route_partials(batch: DataFrame) -> DataFrame:
-    rows = clean_enrich(batch, keep=()).where(F.col("pickup_datetime").isNotNull())
-    rows = rows.withColumn("route", route()).where(F.col("route").isNotNull())
-    return rows.groupBy(F.date_trunc("hour", "pickup_datetime").alias("window_start"), "route").agg(
-        F.count(F.lit(1)).alias("trips"))
 
+def pickup_cell_trips(batch: DataFrame) -> DataFrame:
+    return clean_enrich(batch, keep=()).groupBy("pickup_hexagon").agg(F.count(F.lit(1)).alias("trips"))
 
-# ---- results from the partials ------------------------------------------------------
 
-def pickup_cell_counts(spark: SparkSession, sink: str) -> DataFrame:
-    parts = _read_partials(spark, sink, "pickup_hexagon string, trips long")
-    return parts.groupBy("pickup_hexagon").agg(F.sum("trips").cast("long").alias("trips"))
+def hourly_cell_trips(batch: DataFrame) -> DataFrame:
+    rows = clean_enrich(batch, keep=()).where(F.col("pickup_datetime").isNotNull())
+    return rows.groupBy("pickup_hexagon", clock_hour("pickup_datetime").alias("window_start")).agg(F.count(F.lit(1)).alias("trips"))
 
 
-def hourly_cell_counts(spark: SparkSession, sink: str) -> DataFrame:
-    parts = _read_partials(spark, sink, "pickup_hexagon string, window_start timestamp_ntz, trips long")
-    return parts.groupBy("pickup_hexagon", "window_start").agg(F.sum("trips").cast("long").alias("trips"))
+def hourly_route_trips(batch: DataFrame) -> DataFrame:
+    rows = clean_enrich(batch, keep=()).where(F.col("pickup_datetime").isNotNull())
+    rows = rows.withColumn("route", route()).where(F.col("route").isNotNull())
+    return rows.groupBy(clock_hour("pickup_datetime").alias("window_start"), "route").agg(F.count(F.lit(1)).alias("trips"))
 
 
-def top_routes_per_hour(spark: SparkSession, sink: str, k: int = 5) -> DataFrame:
-    parts = _read_partials(spark, sink, "window_start timestamp_ntz, route string, trips long")
-    totals = parts.groupBy("window_start", "route").agg(F.sum("trips").cast("long").alias("trips"))
+def top_routes_per_hour(totals: DataFrame, k: int = 5) -> DataFrame:
     return top_k_per_group(totals, "window_start", "trips", "route", k).select("window_start", "rank", "route", "trips")
 
 
+# ---- lateness ------------------------------------------------------------------------
+
 def late_record_monitor(stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Per batch: how far its records lag the newest pickup seen before it.
 
@@ -105,7 +103,7 @@ def late_record_monitor(stream: DataFrame, sink: str, checkpoint: str) -> None:
     own table (one small row per batch), so the measure survives restarts.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = None
         if path_exists(spark, sink):
@@ -113,61 +111,31 @@ def late_record_monitor(stream: DataFrame, sink: str, checkpoint: str) -> None:
             seen = earlier.agg(F.max("newest_pickup").cast("string")).first()[0]
         # As text the time keeps its clock reading in any session time zone.
         newest_before = F.lit(seen).cast("timestamp_ntz")
-        rows = batch.where(F.col("pickup_datetime").isNotNull())
-        if seen is None:
-            lag = F.lit(None).cast("double")
-        else:
-            lag = F.timestamp_diff("SECOND", F.col("pickup_datetime"), newest_before) / 60.0
-        stats = rows.agg(
+        lag = F.timestamp_diff("SECOND", F.col("pickup_datetime"), newest_before) / 60.0
+        stats = batch.where(F.col("pickup_datetime").isNotNull()).agg(
             F.count(F.lit(1)).alias("records"),
             F.max("pickup_datetime").alias("newest_pickup"),
-            F.sum(F.when(lag > 0, 1).otherwise(0)).cast("long").alias("late_records"),
-            F.max(F.greatest(lag, F.lit(0.0))).alias("max_minutes_late"),
+            F.count(F.when(lag > 0, 1)).alias("late_records"),
+            F.max(F.when(lag > 0, lag)).alias("max_minutes_late"),
             F.avg(F.when(lag > 0, lag)).alias("avg_minutes_late"),
         )
-        stats = stats.select(F.lit(batch_id).cast("long").alias("batch_id"), "*",
-                             newest_before.alias("newest_before"))
-        (stats.withColumn("batch", F.col("batch_id")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(sink))
-
-    stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True).start().awaitTermination()
-
+        _write_batch(stats.select(F.lit(batch_id).cast("long").alias("batch_id"), "*", newest_before.alias("newest_before")), batch_id, sink)
 
-# ---- landed files as a stream ---------------------------------------------------------
+    _each_batch(stream, write, checkpoint)
 
-def landed_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Each landed CSV file once, as (file_path, text); progress is checkpointed."""
-    return (
-        spark.readStream.format("text").option("wholetext", True).option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True).load(folder)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("_text"))
-    )
 
+# ---- landed files --------------------------------------------------------------------
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Split whole files into (file_path, line_number, line)."""
-    lines = files.select("file_path", F.posexplode(F.split("_text", "\n")).alias("_n", "line"))
-    lines = lines.where(~((F.col("line") == "") & (F.col("_n") > 0)))
-    return lines.select("file_path", (F.col("_n") + 1).cast("long").alias("line_number"), "line")
+def ingest_files(spark: SparkSession, folder: str, fields: DataFrame, tables: str, quarantine: str, checkpoint: str) -> None:
+    """Load the daily CSV files that have landed in ``folder``, each file once.
 
+    Good lines are appended to the daily tables (partitioned by shard), bad
+    ones to the quarantine table.
+    """
 
-def ingest_files(files: DataFrame, fields: DataFrame, tables: str, quarantine: str, checkpoint: str) -> None:
-    """Append good lines of each landing file to the daily tables (partitioned
-    by shard) and its bad lines to the quarantine table."""
-    schema = landing.source_schema(fields)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = file_lines(batch)
-        parsed = landing.parse_lines(landing.data_lines(lines), schema)
-        good = landing.typed_rows(parsed, schema).select(
-            landing.shard_of(F.col("file_path")).alias("shard"), *[n for n, _ in schema])
-        bad = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_number", "reason", "field_name")
-        tag = F.lit(batch_id).cast("long")
-        (good.withColumn("batch", tag).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(tables))
-        (bad.withColumn("batch", tag).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(quarantine))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        good, rejected = landing.loaded_shards(landing.numbered_lines(batch), fields)
+        _write_batch(good, batch_id, tables, "shard")
+        _write_batch(rejected, batch_id, quarantine)
 
-    files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True).start().awaitTermination()
+    _each_batch(landing.open_landed_files(spark.readStream, folder), write, checkpoint)

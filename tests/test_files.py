@@ -41,6 +41,7 @@ def test_export_and_reload_keep_values(spark, tmp_path):
         (1, dt.datetime(2014, 3, 1, 5, 59, 59, 123456), 'a;"b', " N", 1.5),
         (2, dt.datetime(2014, 3, 1, 0, 0, 0), "", None, float("nan")),
         (3, dt.datetime(2014, 3, 2, 0, 0, 0), None, "y", -0.25),
+        (4, dt.datetime(2014, 3, 2, 1, 0, 0), ';";', "two\nlines\r\n", float("-inf")),
     ]
     ddl = "trip_id bigint, pickup_datetime timestamp_ntz, vendor_id string, store_and_fwd_flag string, fare_amount double"
     df = spark.createDataFrame(rows, ddl)
@@ -48,18 +49,17 @@ def test_export_and_reload_keep_values(spark, tmp_path):
     assert exports.export_if_absent(spark, df, path)
     assert not exports.export_if_absent(spark, df, path)
     back = exports.read_export(spark, path, df.schema).orderBy("trip_id").collect()
-    assert [r.pickup_date for r in back] == [dt.date(2014, 3, 1), dt.date(2014, 3, 1), dt.date(2014, 3, 2)]
+    assert [r.pickup_date for r in back] == [dt.date(2014, 3, 1)] * 2 + [dt.date(2014, 3, 2)] * 2
     assert back[0].pickup_datetime == rows[0][1] and back[0].vendor_id == 'a;"b' and back[0].store_and_fwd_flag == " N"
     assert back[1].vendor_id == "" and back[1].store_and_fwd_flag is None
     assert back[1].fare_amount != back[1].fare_amount
     assert back[2].vendor_id is None
     schema = [("trip_id", "INTEGER"), ("pickup_datetime", "TIMESTAMP"), ("vendor_id", "STRING"),
               ("store_and_fwd_flag", "STRING"), ("fare_amount", "FLOAT")]
-    good, bad = exports.load_export(spark, path, schema)
-    assert bad.count() == 0
-    loaded = good.orderBy("trip_id").collect()
-    assert [r.shard for r in loaded] == ["taxi_20140301", "taxi_20140301", "taxi_20140302"]
-    assert [r.vendor_id for r in loaded] == ['a;"b', "", None]
+    assert tuple(back[3])[1:] == rows[3]
+    loaded = exports.load_export(spark, path, schema).orderBy("trip_id").collect()
+    assert [r.shard for r in loaded] == ["taxi_20140301"] * 2 + ["taxi_20140302"] * 2
+    assert [r.vendor_id for r in loaded] == ['a;"b', "", None, ';";']
     assert loaded[0].pickup_datetime == rows[0][1] and loaded[0].vendor_id == 'a;"b'
 
 
@@ -129,3 +129,53 @@ def test_later_loads_keep_earlier_ones(spark, tmp_path):
     assert sorted(tuple(r) for r in result.tables.collect()) == [
         ("taxi_20140301", 5.0, "new"), ("taxi_20140302", 6.0, "new"), ("taxi_20140303", 3.0, "old")]
     assert [tuple(r) for r in result.loaded_per_shard.collect()] == [("taxi_20140302", 1)]
+
+
+def test_lines_of_large_files_keep_their_numbers(spark, tmp_path):
+    for day in (1, 2):
+        (tmp_path / f"taxi_2014-03-0{day}.csv").write_text("".join(f"{day};{n};{'x' * (n % 50)}\n" for n in range(1, 5001)))
+    (tmp_path / "notes.csv").write_text("not a daily file\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        raw = landing.open_landed_files(spark.read, str(tmp_path))
+        assert raw.select("_start").distinct().count() > 5
+        lines = landing.numbered_lines(raw).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(lines) == 10_000 and all(int(r.line.split(";")[1]) == r.line_number for r in lines)
+
+
+def test_tables_from_a_folder(spark, tmp_path):
+    from hexcab.plans import pipeline
+    from hexcab.schema import CLEAN_COLUMNS
+
+    kinds = {"pickup_datetime": "TIMESTAMP", "dropoff_datetime": "TIMESTAMP", "store_and_fwd_flag": "STRING", "rate_code": "STRING", "payment_type": "STRING"}
+    fields = spark.createDataFrame([(c, n, kinds.get(c, "FLOAT")) for n, c in enumerate(CLEAN_COLUMNS)], "field_name string, ordinal long, field_type string")
+    values = {"pickup_datetime": "2014-03-01 08:00:00", "pickup_longitude": "-73.9", "pickup_latitude": "40.7", "passenger_count": "1", "trip_distance": "2"}
+    trip = ";".join(values.get(c, "") for c in CLEAN_COLUMNS)
+    folder = tmp_path / "in"
+    folder.mkdir()
+    tables = pipeline.Tables.under(str(tmp_path / "out"))
+
+    def build():
+        return {r.table_name: r.row_count for r in pipeline.build_tables_from_folder(spark, str(folder), fields, tables).collect()}
+
+    assert build() == {"clean": 0, "enriched": 0, "report": 0, "rejected": 0}
+    (folder / "taxi_2014-03-01.csv").write_text(f"header\n{trip}\n{trip}\n{trip};more\n{trip.replace(';1;2;', ';0;2;')}\n")
+    (folder / "taxi_2014-03-02.csv").write_text("header\n")
+    for _ in range(2):
+        assert build() == {"taxi_20140301": 3, "taxi_20140302": 0, "clean": 2, "enriched": 2, "report": 1, "rejected": 1}
+
+
+def test_catching_up_keeps_the_tables_of_earlier_runs(spark, tmp_path):
+    from hexcab.plans import pipeline
+
+    fields = spark.createDataFrame([("a", 1, "FLOAT")], "field_name string, ordinal long, field_type string")
+    before = spark.createDataFrame([("taxi_20140301", 1.0), ("taxi_20140303", 3.0)], "shard string, a double")
+    landed = [("x/taxi_2014-03-02.csv", 1, "a"), ("x/taxi_2014-03-02.csv", 2, "5"), ("y/taxi_2014-03-02.csv", 2, "5"),
+              ("x/taxi_2014-03-01.csv", 2, "7"), ("x/taxi_2014-03-01.csv", 3, "7"), ("x/other.csv", 2, "7")]
+    lines = spark.createDataFrame(landed, "file_path string, line_number long, line string")
+    got = pipeline.catch_up_daily_loads(spark, lines, fields, before, str(tmp_path / "tables"), str(tmp_path / "bad")).collect()
+    assert sorted((r.run_date.day, r.shard[-2:], r.row_count, r.replaced) for r in got) == [
+        (1, "01", 2, True), (1, "03", 1, False), (2, "01", 2, False), (2, "02", 2, True), (2, "03", 1, False)]

@@ -70,3 +70,16 @@ def test_absurd_fare_on_a_rare_route_scores_highest(spark):
     scored = {r.trip_id: r for r in fare_outlier_scores(spark.createDataFrame(rows, ddl)).collect()}
     assert max((r for r in scored.values() if r.score is not None), key=lambda r: r.score).trip_id == 900
     assert len(scored) == 202 and scored[901].score is None and scored[901].reason == "incomplete"
+
+
+def test_bad_points_form_no_zone(spark):
+    from hexcab.operators.models import daily_zone_summary, pickup_point_clusters
+
+    # Made-up pickups around two places, and some that no receiver can have meant.
+    rows = [(40.7 + n % 7 / 1000 + n % 2 / 10, -73.9, 1.5) for n in range(60)] + [(0.0, 0.0, 1.0), (None, -73.9, float("nan")), (-73.9, 40.7, None)]
+    clean = spark.createDataFrame(rows, "pickup_latitude double, pickup_longitude double, total_amount double").withColumn(
+        "pickup_datetime", F.expr("TIMESTAMP_NTZ'2014-03-01 08:00:00'"))
+    zones = {r.zone: r for r in pickup_point_clusters(clean, 2).collect()}
+    assert {z: r.trips for z, r in zones.items()} == {-1: 3, 0: 30, 1: 30}
+    assert zones[-1].center_latitude is None and all(40 < zones[z].center_latitude < 41 for z in (0, 1))
+    assert {r.zone: r.revenue for r in daily_zone_summary(clean, 2).collect()} == {-1: 1.0, 0: 45.0, 1: 45.0}
