@@ -9,7 +9,7 @@ smaller pair table; Spark reuses the one pair exchange for all three.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.trips import route
@@ -75,3 +75,17 @@ def cell_ranking(counts: DataFrame, key: str = "pickup_hexagon") -> DataFrame:
 def top_cells_by_group(counts: DataFrame, group: str, key: str, k: int = 5) -> DataFrame:
     ranked = top_k_per_group(counts, group, "trips", key, k)
     return ranked.select(group, "rank", key, "trips")
+
+
+def popular_streaks(counts: DataFrame, key: str = "pickup_hexagon", k: int = 5) -> DataFrame:
+    """Runs of consecutive days on which a cell is among the day's k most popular.
+
+    ``counts`` has pickup_date, the key and trips.  A day without trips ends
+    every run; NULL is a cell like any other.
+    """
+    top = top_cells_by_group(counts, "pickup_date", key, k)
+    # Within a run the date and the row number rise together.
+    number = F.row_number().over(Window.partitionBy(key).orderBy("pickup_date"))
+    runs = top.withColumn("run", F.date_sub("pickup_date", number)).groupBy(key, "run")
+    return runs.agg(F.min("pickup_date").alias("first_date"), F.max("pickup_date").alias("last_date"), F.count("*").alias("days"),
+                    F.sum("trips").alias("trips"), F.min("rank").alias("best_rank")).drop("run")

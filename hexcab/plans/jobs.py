@@ -159,6 +159,12 @@ def popularity_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _by_group(_week_enriched(spark, sf_dir, both_ends=False), "pickup_date", "pickup")
 
 
+def popular_cell_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many days in a row each pickup cell stays among the five most popular."""
+    days = pickup_side(spark, sf_dir).withColumn("pickup_date", pickup_date()).where("pickup_date IS NOT NULL")
+    return popularity.popular_streaks(popularity.cell_counts(days, "pickup_hexagon", "pickup_date"))
+
+
 def route_popularity_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _by_group(_week_enriched(spark, sf_dir), "pickup_date", "route")
 

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from hexcab.operators import graph, timelines
+from hexcab.operators import graph, popularity, timelines
 
 DAY = dt.datetime(2014, 3, 8)
 DDL = ("trip_id long, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pickup_hexagon string, dropoff_hexagon string")
@@ -76,3 +76,13 @@ def test_travel_time_map_starts_at_the_busiest_cell(spark):
     got = graph.travel_time_map(spark.createDataFrame(rows, DDL)).collect()
     assert {r.hexagon: r.minutes for r in got} == {"a": 0.0, "b": 15.0, "c": 25.0}
     assert graph.travel_time_map(spark.createDataFrame([], DDL)).count() == 0
+
+
+def test_streaks_end_where_a_cell_drops_out_or_a_day_is_empty(spark):
+    first = DAY.date()
+    days = {0: "aab", 1: "abb", 2: "ccb", 4: "bbaNN", 5: "N"}
+    rows = [(first + dt.timedelta(days=day), None if cell == "N" else cell, cells.count(cell)) for day, cells in days.items() for cell in set(cells)]
+    got = popularity.popular_streaks(spark.createDataFrame(rows, "pickup_date date, pickup_hexagon string, trips long"), k=2).collect()
+    assert {(r.pickup_hexagon, (r.first_date - first).days, (r.last_date - first).days, r.days, r.trips, r.best_rank) for r in got} == {
+        ("a", 0, 1, 2, 3, 1), ("b", 0, 2, 3, 4, 1), ("c", 2, 2, 1, 2, 1), ("b", 4, 4, 1, 2, 1), (None, 4, 5, 2, 3, 1)}
+    assert len(got) == 5
