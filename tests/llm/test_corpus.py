@@ -168,6 +168,39 @@ def test_quality_rejects_what_trusted_text_never_says(spark):
     assert not kept[900] and kept[901] and sum(kept.values()) >= 199
 
 
+def test_quality_learns_from_every_teaching_document(spark):
+    from hexcab.llm.quality import judge_quality
+
+    # Made-up texts that share no words, so that only those learned from are probable.
+    rows = [(n, " ".join(f"w{n}x{i % 25}" for i in range(100)), "en") for n in range(800)]
+    labels = spark.createDataFrame([(n, 1) for n in range(800)], "doc_id long, quality int")
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()
+    middle = (min(r.perplexity for r in judged) * max(r.perplexity for r in judged)) ** 0.5
+    assert 300 < sum(r.perplexity < middle for r in judged) < 500
+
+
+def test_text_scores_follow_the_longest_known_ngram(spark):
+    from hexcab.llm.quality import _keys, text_scores, train_model
+    from hexcab.llm.common import word_hashes
+
+    texts = [words(n, 60) for n in range(30)]
+    frame = spark.createDataFrame([(n, t, "en") for n, t in enumerate([*texts, texts[3], "new " + texts[4], "", None])], "doc_id long, text string, lang string")
+    model, unknown = train_model(frame.where("doc_id < 20"))
+    gain, backoff = collections.Counter(), collections.Counter()
+    for r in model.collect():
+        gain[r.gram] += r.gain
+        backoff[r.gram] += r.backoff
+    for r in text_scores(frame, model, unknown).collect():
+        text = frame.where(f"doc_id = {r.doc_id}").first().text if r.doc_id > 29 else texts[r.doc_id]
+        single, pair, triple = (k.view(np.int64).tolist() for k in _keys(word_hashes((text or "").encode().split())))
+        total = 0.0
+        for i in range(2, len(single)):
+            one = unknown + gain[single[i]]
+            two = backoff[single[i - 1]] + one + gain[pair[i]]
+            total += backoff[pair[i - 1]] + two + gain[triple[i]]
+        assert r.n_words == len((text or "").split()) and abs(r.score - total) < 1e-3
+
+
 def test_preferences_share_the_prompt(spark):
     from hexcab.llm.preferences import preference_examples
 
