@@ -7,7 +7,10 @@ in the training sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexcab.llm.common import read_documents, stored
 from hexcab.llm.exact_duplicates import exact_duplicate_groups
@@ -17,25 +20,36 @@ from hexcab.llm.packing import pack_documents
 from hexcab.llm.quality import judge_quality
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """Documents that ``judged`` doesn't reject; rows without doc_id stay."""
-    rejected = judged.where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which tells all rows apart: doc_id where that does, else a stored number."""
+    unclear = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if unclear.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+
+
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of ``docs`` that ``judge`` doesn't reject; it sees row keys as doc_id and decides on each row."""
+    rows = _with_row_keys(docs)
+    judged = judge(rows.withColumns({"named": F.col("doc_id"), "doc_id": F.col("row_key")}))
+    rejected = judged.where("not kept").select(F.col("doc_id").alias("row_key"))
+    return rows.join(rejected, "row_key", "left_anti").select(*docs.columns)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like trusted text of their language."""
-    return _without(docs, judge_quality(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")))
+    labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet").withColumnRenamed("doc_id", "named")
+    return _kept(docs, lambda rows: judge_quality(rows, rows.select("doc_id", "named").join(labels, "named").select("doc_id", "quality")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_duplicate_groups(docs))
+    return _kept(docs, exact_duplicate_groups)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _without(docs, near_duplicate_groups(docs))
+    return _kept(docs, near_duplicate_groups)
 
 
 def balanced_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

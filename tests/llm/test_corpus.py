@@ -201,6 +201,16 @@ def test_text_scores_follow_the_longest_known_ngram(spark):
         assert r.n_words == len((text or "").split()) and abs(r.score - total) < 1e-3
 
 
+def test_pipeline_decides_on_each_row(spark):
+    from corpus_pipeline import dissimilar_documents, distinct_documents
+
+    # Whole rows repeated, equal texts without an id, and one id for two texts.
+    a, b, c, d = (words(n, 80) for n in range(50, 54))
+    docs = spark.createDataFrame([(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d)], "doc_id long, text string")
+    for stage in (distinct_documents, dissimilar_documents):
+        assert sorted(r.text for r in stage(spark, docs, "").collect()) == sorted([a, b, c, d])
+
+
 def test_preferences_share_the_prompt(spark):
     from hexcab.llm.preferences import preference_examples
 
