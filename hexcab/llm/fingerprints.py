@@ -20,19 +20,21 @@ from pyspark.sql import functions as F
 from .common import hash_buckets, read_documents
 
 EXACT_SEEDS, CLAUSE_SEEDS = 4, 2
-# Four lanes of 14 bits share a number; the bit above each stays free for the carry.
-LANES, LANE_BITS = 4, 15
+# Two lanes of 30 bits share a number, so that no text has enough clauses to wrap
+# them; the bit above each stays free for the carry.
+LANES, LANE_BITS, NUMBERS = 2, 31, 30
 _ONES = sum(1 << (LANE_BITS * i) for i in range(LANES))
-_KEEP = _ONES * 0x3FFF
-_CARRY = _ONES << 14
+_LANE = (1 << (LANE_BITS - 1)) - 1
+_KEEP = _ONES * _LANE
+_CARRY = _ONES << (LANE_BITS - 1)
 _WORD = 0xFFFFFFFF
 CLAUSE_END = r"\n|[.,;:!?]+\x20?"
 
 
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text as an array of 39 numbers.
+    """The fingerprint of a text as an array of 69 numbers.
 
-    Eight exact lanes, thirty numbers with four clause lanes each, and the
+    Eight exact lanes, sixty numbers with two clause lanes each, and the
     number of clauses.  A missing text counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
@@ -44,7 +46,7 @@ def fingerprint(text: Column) -> Column:
         return F.array(*[lane(seed, shift) for seed in range(EXACT_SEEDS) for shift in (0, 32)])
 
     def summed(hashes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(LANE_BITS - 1)), lambda k: F.aggregate(
+        return F.transform(F.sequence(F.lit(0), F.lit(NUMBERS - 1)), lambda k: F.aggregate(
             hashes, F.lit(0).cast("long"), lambda total, h: (
                 total + F.call_function("shiftrightunsigned", h, k).bitwiseAND(F.lit(_ONES))).bitwiseAND(F.lit(_KEEP))))
 
@@ -63,7 +65,7 @@ def fingerprint(text: Column) -> Column:
 def combined(left: Column, right: Column, remove: bool = False) -> Column:
     """Fingerprint after adding (or removing) the paragraphs of ``right``."""
     exact = 2 * EXACT_SEEDS
-    last = exact + CLAUSE_SEEDS * LANE_BITS
+    last = exact + CLAUSE_SEEDS * NUMBERS
 
     def lane(pair: Column, i: Column) -> Column:
         a, b = pair["a"], pair["b"]
@@ -82,14 +84,14 @@ def as_text(vector: Column) -> Column:
 def likeness(left: Column, right: Column) -> Column:
     """Share of text that two documents have in common, estimated from their fingerprints (0 to 1)."""
     first = 2 * EXACT_SEEDS + 1
-    count = CLAUSE_SEEDS * LANE_BITS
+    count = CLAUSE_SEEDS * NUMBERS
 
     def centred(vector: Column) -> Column:
-        """Clause lanes as ones minus zeros, between -8192 and 8191."""
-        total = F.element_at(vector, -1)
+        """Clause lanes as ones minus zeros."""
+        total, half = F.element_at(vector, -1), (_LANE + 1) // 2
         lanes = F.flatten(F.transform(F.slice(vector, first, count), lambda x: F.array(
             *[F.shiftright(x, LANE_BITS * i) for i in range(LANES)])))
-        return F.transform(lanes, lambda x: (F.pmod(2 * x.bitwiseAND(F.lit(0x3FFF)) - total + 8192, F.lit(16384)) - 8192).cast("double"))
+        return F.transform(lanes, lambda x: (F.pmod(2 * x.bitwiseAND(F.lit(_LANE)) - total + half, F.lit(2 * half)) - half).cast("double"))
 
     def dot(a: Column, b: Column) -> Column:
         return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)

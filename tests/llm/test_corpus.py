@@ -145,6 +145,16 @@ def test_fingerprints_add_up_and_ignore_order(spark):
     assert edited == {i: hashlib.sha256(t).hexdigest() for i, t in {5: b"", 2: b"xya", 1: b"ab"}.items()}
 
 
+def test_likeness_of_texts_that_repeat_a_clause(spark):
+    from pyspark.sql import functions as F
+
+    from hexcab.llm.fingerprints import fingerprint, likeness
+
+    rows = spark.createDataFrame([("same cell;" * 10_000, "same cell;" * 5_000 + "something else;" * 50)], "x string, y string")
+    vectors = spark.createDataFrame(rows.select(fingerprint(F.col("x")), fingerprint(F.col("y"))).collect(), "x array<long>, y array<long>")
+    assert vectors.select(likeness(F.col("x"), F.col("y"))).first()[0] > 0.95
+
+
 def test_class_model_beats_single_words(spark):
     from hexcab.llm.class_model import class_model_scores
 
