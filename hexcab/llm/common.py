@@ -10,7 +10,7 @@ from weakref import WeakKeyDictionary
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_path
@@ -44,8 +44,8 @@ def discard(*tables: DataFrame) -> None:
     Spark deletes shuffle files when the driver's garbage collector finds their
     plans unused, so a collection frees those of the finished steps.
     """
+    jvm = SparkSession.active().sparkContext._jvm
     for table in tables:
-        jvm = table.sparkSession.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(_written.pop(table))
         path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
     gc.collect()
