@@ -175,7 +175,8 @@ def mine_phrases(documents: DataFrame, least: int = LEAST_COUNT, top: int = TOP)
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // _BUCKET_SUFFIXES)
     suffixes = texts.mapInArrow(_suffixes(_frequent_filter(common), buckets), "bucket long, leading binary, counts binary")
-    phrases = stored(suffixes.groupBy("bucket").applyInArrow(
+    # As many tasks as buckets, so that tasks don't grow with the texts.
+    phrases = stored(suffixes.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(
         lambda bucket: _sorted_bucket(least)(bucket.select(["leading", "counts"])), "words array<long>, count long"), "phrases")
 
     counts = phrases.union(common.select(F.array("key"), "count"))
