@@ -83,6 +83,17 @@ def pickup_date(ts: str = "pickup_datetime") -> Column:
     return F.to_date(F.col(ts))
 
 
+# Mean radius of the earth.
+EARTH_MILES = 3959.0
+
+
+def miles_between(latitude: Column, longitude: Column, to_latitude: Column, to_longitude: Column) -> Column:
+    """Great-circle distance between two points given in degrees."""
+    north, east = F.radians(to_latitude - latitude) / 2, F.radians(to_longitude - longitude) / 2
+    chord = F.pow(F.sin(north), 2) + F.cos(F.radians(latitude)) * F.cos(F.radians(to_latitude)) * F.pow(F.sin(east), 2)
+    return 2 * EARTH_MILES * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+
+
 # The validity rules as SQL text, for engines that run the same tables.
 CLEAN_PREDICATE_SQL = (
     "(coalesce(pickup_longitude <> 0 AND NOT isnan(pickup_longitude), false)"

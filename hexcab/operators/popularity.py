@@ -17,9 +17,13 @@ from ..schema import REPORT_COLUMNS
 from .ranking import global_rank, popularity_order, rank_rows, top_k, top_k_per_group
 
 
-def pair_counts(enriched: DataFrame, *group: str) -> DataFrame:
-    """Rows per (group..., pickup_hexagon, dropoff_hexagon); NULL a value."""
-    return enriched.groupBy(*group, "pickup_hexagon", "dropoff_hexagon").agg(F.count(F.lit(1)).alias("trips"))
+def pair_counts(enriched: DataFrame, *group: str, total: str | None = None) -> DataFrame:
+    """Rows per (group..., pickup_hexagon, dropoff_hexagon); NULL a value.
+
+    Rows that are counts already are added up by their column ``total``.
+    """
+    trips = F.sum(total) if total else F.count(F.lit(1))
+    return enriched.groupBy(*group, "pickup_hexagon", "dropoff_hexagon").agg(trips.alias("trips"))
 
 
 def cell_counts(rows: DataFrame, key: str, *group: str) -> DataFrame:
@@ -40,10 +44,6 @@ def route_popularity(pairs: DataFrame, *group: str) -> DataFrame:
     return pairs.withColumn("route", route()).groupBy(*group, "route").agg(F.sum("trips").alias("trips"))
 
 
-def add_route(df: DataFrame) -> DataFrame:
-    return df.withColumn("route", route())
-
-
 def popularity_report(enriched: DataFrame, k: int = 5) -> DataFrame:
     """Top-k pickup cells, drop-off cells and routes, side by side by rank.
 
@@ -65,6 +65,20 @@ def popularity_report(enriched: DataFrame, k: int = 5) -> DataFrame:
     return joined.select(*REPORT_COLUMNS).orderBy("rank")
 
 
+def popularity_reports(pairs: DataFrame, group: str, k: int = 5) -> DataFrame:
+    """The popularity report of each value of ``group``, from its pair counts.
+
+    The lists join as in ``popularity_report``.
+    """
+    lists = []
+    for counts, key, names in ((pickup_popularity(pairs, group), "pickup_hexagon", REPORT_COLUMNS[1:3]),
+                               (dropoff_popularity(pairs, group), "dropoff_hexagon", REPORT_COLUMNS[3:5]),
+                               (route_popularity(pairs, group), "route", REPORT_COLUMNS[5:7])):
+        lists.append(top_k_per_group(counts, group, "trips", key, k).select(group, "rank", F.col(key).alias(names[0]), F.col("trips").alias(names[1])))
+    pick, drop, routes = lists
+    return pick.join(drop.join(routes, [group, "rank"], "left"), [group, "rank"], "left").select(group, *REPORT_COLUMNS)
+
+
 def cell_ranking(counts: DataFrame, key: str = "pickup_hexagon") -> DataFrame:
     """Rank every group by trips (desc), key ascending NULL last; add its share."""
     total = counts.select(F.sum("trips")).scalar()

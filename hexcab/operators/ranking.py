@@ -32,10 +32,6 @@ def rank_rows(df: DataFrame, count_col: str, key: str, out: str = "rank") -> Dat
     return df.withColumn(out, F.row_number().over(w).cast("long"))
 
 
-def ranked_top_k(df: DataFrame, count_col: str, key: str, k: int = 5, out: str = "rank") -> DataFrame:
-    return rank_rows(top_k(df, count_col, key, k), count_col, key, out)
-
-
 def top_k_per_group(df: DataFrame, group: str, count_col: str, key: str, k: int = 5, out: str = "rank") -> DataFrame:
     """The k largest groups within each value of ``group`` (NULL a value).
 

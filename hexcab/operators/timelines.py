@@ -82,3 +82,23 @@ def shareable_trips(enriched: DataFrame, minutes: int = 10) -> DataFrame:
     near = F.coalesce(duration_minutes("before", "first") <= minutes, F.lit(False)) | F.coalesce(duration_minutes("last", "after") <= minutes, F.lit(False))
     return slots.groupBy("pickup_date").agg(
         F.sum("trips").alias("trips"), F.sum(F.when((F.col("trips") > 1) | near, F.col("trips")).otherwise(0)).alias("shareable_trips"))
+
+
+def report_ready_times(deliveries: DataFrame, trips: DataFrame, percent: int = 99) -> DataFrame:
+    """When ``percent`` of each pickup date's records had been received, and when all had.
+
+    ``deliveries`` has a row for each record received (trip_id, delivered_at).
+    Records that aren't in ``trips``, or have no pickup time there, don't
+    count.  ready_hours is the time from the end of the pickup date.
+    """
+    dates = one_row_per_trip(trips.select("trip_id", F.to_date("pickup_datetime").alias("pickup_date"))).where("pickup_date IS NOT NULL")
+    came = deliveries.join(dates, "trip_id").groupBy("pickup_date", "delivered_at").agg(F.count("*").alias("records"))
+    # One row for each date and delivery.
+    by_date = Window.partitionBy("pickup_date")
+    so_far = by_date.orderBy("delivered_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    came = came.withColumns({"so_far": F.sum("records").over(so_far), "all": F.sum("records").over(by_date)})
+    enough = 100 * F.col("so_far") >= percent * F.col("all")
+    times = came.groupBy("pickup_date").agg(F.sum("records").alias("records"), F.min(F.when(enough, F.col("delivered_at"))).alias("ready_at"),
+                                            F.max("delivered_at").alias("complete_at"))
+    day_end = F.date_add("pickup_date", 1).cast("timestamp_ntz")
+    return times.withColumn("ready_hours", F.timestamp_diff("MICROSECOND", day_end, F.col("ready_at")) / 3.6e9)

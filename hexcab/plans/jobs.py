@@ -10,13 +10,14 @@ that is given, and return what they read back, so the result is what a downstrea
 from __future__ import annotations
 
 import datetime
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cells import with_cell
 from ..functions.trips import pickup_date
-from ..operators import cleaning, daily, enrichment, graph, models, popularity, sketches, summaries, timelines
+from ..operators import cleaning, daily, enrichment, graph, models, popularity, sketches, stands, summaries, timelines
 from ..session import fresh_path, table_path
 from ..sources import exports, landing
 from ..sources.tables import read_table
@@ -289,16 +290,30 @@ def load_daily_files(spark: SparkSession, sf_dir: str, target: str | None = None
     """Load the landed files over the daily tables; return the tables after it."""
     result = pipeline.load_daily_files(
         spark, trip_file_lines(spark, sf_dir), source_fields(spark, sf_dir), trip_shards(spark, sf_dir),
-        target or table_path(spark, sf_dir, "daily_tables"), table_path(spark, sf_dir, "rejected_lines"),
+        target or fresh_path(spark, "daily_tables"), table_path(spark, sf_dir, "rejected_lines"),
     )
     return result.tables
 
 
+def rolling_week_report(spark: SparkSession, sf_dir: str, workdir: str | None = None, daily_name: str | None = None,
+                        reports_name: str | None = None) -> DataFrame:
+    """Daily run: load landed files, then update the report of every seven-day span.
+
+    With a ``workdir`` of its own a run goes on from the one before; without
+    names the catalog tables are called after the folder.
+    """
+    workdir = workdir or fresh_path(spark, "rolling")
+    tag = re.sub(r"\W", "_", workdir.rstrip("/").rsplit("/", 1)[-1])
+    return pipeline.rolling_reports(
+        spark, trip_file_lines(spark, sf_dir), source_fields(spark, sf_dir), trip_shards(spark, sf_dir), workdir,
+        daily_name or f"daily_trips_{tag}", reports_name or f"week_reports_{tag}")
+
+
 def refresh_report_after_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily run: load landed files, then rebuild clean, enriched and report."""
     result = pipeline.load_daily_files(
         spark, trip_file_lines(spark, sf_dir), source_fields(spark, sf_dir), trip_shards(spark, sf_dir),
-        table_path(spark, sf_dir, "refresh_daily_tables"), table_path(spark, sf_dir, "refresh_rejected_lines"),
+        fresh_path(spark, "refresh_daily_tables"), table_path(spark, sf_dir, "refresh_rejected_lines"),
     )
     return pipeline.build_report(result.tables, pipeline.Tables.under(table_path(spark, sf_dir, "refresh")))
 
@@ -351,6 +366,11 @@ def shareable_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     return timelines.shareable_trips(enriched_green(spark, sf_dir, keep=("trip_id",)))
 
 
+def report_ready_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When enough of each pickup date's records had come in to run its report."""
+    return timelines.report_ready_times(read_table(spark, sf_dir, "trip_deliveries"), green_trips(spark, sf_dir))
+
+
 # ---- sketches, graphs and models ---------------------------------------------
 
 def approx_distinct_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -385,6 +405,11 @@ def cell_ring_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     return graph.cell_ring_demand(pickup_side(spark, sf_dir))
 
 
+def nearest_busy_stands(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where drivers should look for the next fare: the busy pickup areas nearest to each drop-off."""
+    return stands.nearest_busy_stands(enrichment.add_pickup_hexagon(clean_green(spark, sf_dir, keep=("trip_id",))))
+
+
 def travel_time_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     return graph.travel_time_map(enriched_green(spark, sf_dir))
 
@@ -411,3 +436,13 @@ def pickup_point_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_zone_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return models.daily_zone_summary(clean_green(spark, sf_dir))
+
+
+def route_demand_estimates(spark: SparkSession, sf_dir: str, first: str = SPAN_FIRST, resolution: int = 7) -> DataFrame:
+    """Trips to expect between any two areas in the week after the two weeks from ``first`` on."""
+    start = datetime.date.fromisoformat(first)
+    trips = clean_green(spark, sf_dir).where(pickup_date().between(F.lit(start), F.lit(start + datetime.timedelta(days=13))))
+    trips = trips.withColumn("week", F.floor(F.date_diff(pickup_date(), F.lit(start)) / 7))
+    for end in ("pickup", "dropoff"):
+        trips = with_cell(trips, f"{end}_latitude", f"{end}_longitude", f"{end}_area", resolution)
+    return graph.route_demand_estimates(trips)

@@ -98,6 +98,51 @@ def build_report(daily: DataFrame, tables: Tables, k: int = 5) -> DataFrame:
     return _replace(popularity.popularity_report(enriched, k), tables.report).orderBy("rank")
 
 
+def name_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Enter the Parquet table at ``path`` into the catalog as ``name``, and read it from there.
+
+    The files stay where they are.  A name that stands for another table is an
+    error.
+    """
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path, "parquet")
+    elif not spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").first().data_type.endswith(path):
+        raise ValueError(f"{name} is another table")
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def rolling_reports(spark: SparkSession, lines: DataFrame, fields: DataFrame, before: DataFrame | None, workdir: str,
+                    daily_name: str, reports_name: str, days: int = 7, k: int = 5) -> DataFrame:
+    """Load landed files, then bring the report of every span of ``days`` dates up to date.
+
+    Trips per pair of cells are stored for each daily table.  A run counts only
+    the tables that it replaces; reports add up what is stored.  Each date
+    whose table holds rows gets the report of the span that ends on it.  The
+    daily tables and the reports are catalog tables under the names given;
+    all files lie in ``workdir``, from which the next run goes on.
+    """
+    daily, counts = f"{workdir}/daily", f"{workdir}/pair_counts"
+    first_run = not exports.path_exists(spark, f"{counts}/_SUCCESS")
+    result = load_daily_files(spark, lines, fields, before, daily, f"{workdir}/rejected")
+    replaced = landing.shards_with_files(lines)
+    # A load has few days; as a list they restrict the scan to their tables.
+    tables = result.tables if first_run else result.tables.where(F.col("shard").isin([row.shard for row in replaced.collect()]))
+    pairs = popularity.pair_counts(enrichment.enrich_trips(cleaning.clean_trips(tables, ("shard",)), keep=("shard",)), "shard")
+    exports.replace_days(spark, pairs.select("pickup_hexagon", "dropoff_hexagon", "trips", "shard"), counts, replaced)
+
+    date = F.to_date(F.substring("shard", -8, 8), "yyyyMMdd")
+    ends = result.tables.select("shard").distinct().select(date.alias("report_date"))
+    stored = spark.read.schema("pickup_hexagon string, dropoff_hexagon string, trips long, shard string").parquet(counts)
+    spans = stored.withColumn("report_date", F.explode(F.sequence(date, F.date_add(date, days - 1)))).join(F.broadcast(ends), "report_date")
+    spans = popularity.pair_counts(spans, "report_date", total="trips")
+    _replace(popularity.popularity_reports(spans, "report_date", k), f"{workdir}/reports")
+    name_table(spark, daily, daily_name)
+    return name_table(spark, f"{workdir}/reports", reports_name)
+
+
 def build_tables_from_folder(spark: SparkSession, folder: str, fields: DataFrame, tables: Tables) -> DataFrame:
     """Load a folder of daily CSV files and build all tables up to the report.
 
