@@ -29,8 +29,8 @@ NO_LANGUAGE = "und"
 # A longer phrase stands for a part of it that it covers to this percentage.
 COVERED_PERCENT = 80
 
-_BLOCK_BYTES = 8_000_000
-_BUCKET_SUFFIXES = 4_000_000
+_BLOCK_BYTES = 3_000_000
+_BUCKET_SUFFIXES = 1_000_000
 # Bits of the filter that knows frequent words; a full filter only lets more suffixes pass.
 _FILTER_BITS = 25
 # 0xFF never occurs in UTF-8, so it can mark where a piece of text ends.
