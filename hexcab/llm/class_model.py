@@ -1,10 +1,12 @@
 """Score texts with a class-based bigram model trained on the corpus itself.
 
 The probability of a word is that of its class after the previous word's
-class, times that of the word within its class.  The most frequent words are
-assigned to classes by exchange clustering, which moves one word at a time to
-the class that makes neighbouring classes most predictable.  All other words
-belong to classes by their frequency; words seen once stand for unknown ones.
+class, times that of the word within its class.  Exchange clustering moves a
+word to the class that makes neighbouring classes most predictable.  The most
+frequent words found the classes, moving one at a time.  Then every other word
+seen more than once moves, each judged by its neighbours in the whole corpus;
+these moves don't depend on each other and are spread over all tasks.  Words
+seen once stand for unknown ones and have a class of their own.
 
 Counts cover the whole corpus.  Documents are stored as chunks of numbered
 words, each with its own vocabulary, so that counts and answers travel once
@@ -22,14 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import read_documents, stored, texts_of, word_hashes
+from .common import hash_buckets, mix, read_documents, stored, texts_of, word_hashes
 
 CHUNK_TOKENS = 3_000_000
-CLUSTERED_WORDS = 1000
+# How many words found the classes; all others join them.
+FOUNDING_WORDS = 1000
 CLASSES = 32
 SWEEPS = 8
-# Other words are grouped by their count: once or never, then up to 3, 15, 255 and beyond.
-COUNT_STEPS = (2, 4, 16, 256)
+# Neighbour counts that a task holds before it adds up equal ones.
+HELD_COUNTS = 4_000_000
 END = np.uint64(0x5EED)
 
 
@@ -96,16 +99,18 @@ def _head_pairs(head: np.ndarray):
     return run
 
 
-def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
+def _f(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> tuple[np.ndarray, np.ndarray]:
     """Class of each word from a matrix of neighbour counts, most frequent first.
 
     The last row and column stand for all other words, which keep a class of
     their own.  Each step takes a word out and puts it where the mutual
-    information of neighbouring classes is highest.
+    information of neighbouring classes is highest.  Also returns how often
+    each class follows each.
     """
-    def f(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
     count = len(pairs) - 1
     where = np.append(np.arange(count) % classes, classes)
     member = np.eye(classes + 1)[where]
@@ -120,11 +125,11 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
             grid[old] -= after
             grid[:, old] -= before
             grid[old, old] -= self_
-            rows, columns = f(grid + after) - f(grid), f(grid + before[:, None]) - f(grid)
+            rows, columns = _f(grid + after) - _f(grid), _f(grid + before[:, None]) - _f(grid)
             own = np.diag(grid)
-            gain = (rows.sum(axis=1) - np.diag(rows) + columns.sum(axis=0) - np.diag(columns) + f(own + after + before + self_) - f(own))
+            gain = (rows.sum(axis=1) - np.diag(rows) + columns.sum(axis=0) - np.diag(columns) + _f(own + after + before + self_) - _f(own))
             out, in_ = grid.sum(axis=1), grid.sum(axis=0)
-            gain -= f(out + after.sum() + self_) - f(out) + f(in_ + before.sum() + self_) - f(in_)
+            gain -= _f(out + after.sum() + self_) - _f(out) + _f(in_ + before.sum() + self_) - _f(in_)
             new = int(np.argmax(gain[:classes]))
             grid[new] += after
             grid[:, new] += before
@@ -134,34 +139,128 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
             moved += new != old
         if not moved:
             break
-    return where[:count]
+    return where[:count], grid
 
 
-def _classified(head: np.ndarray, head_class: np.ndarray, classes: int):
-    """Each text as classes, with the sums of its words' counts that the scores need."""
+def _neighbours(head: np.ndarray, head_class: np.ndarray, classes: int, buckets: int):
+    """Count the classes before and after each word that has none yet, in training texts.
+
+    Gives a row for each bucket of words: the words, how many counts each has,
+    and the counts with their cells (class before, or ``classes`` + 1 + class
+    after; ``classes`` stands for words without a class).
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "emitted", "n_unknown", "classes"]
+        width = 2 * (classes + 1)
         for batch in batches:
             for row in batch.to_pylist():
                 words = np.array(row["words"], np.int64).view(np.uint64)
-                counts = np.array(row["totals"], np.int64)
-                kind = classes + np.searchsorted(COUNT_STEPS, counts, side="right")
-                if len(head):
-                    at = np.minimum(np.searchsorted(head, words), len(head) - 1)
-                    kind = np.where((head[at] == words) & (counts > 1), head_class[at], kind)
-                tokens, ends = _tokens(row["tokens"]), np.cumsum(row["lengths"])
-                starts = np.append(0, ends[:-1])
-                known, base = (counts > 0)[tokens], np.log10(counts + 1.0)[tokens]
-                emitted = np.log10(np.maximum(counts, 1.0))[tokens]
-                kinds = kind.astype(np.uint8)[tokens].tobytes()
-                sums = [np.add.reduceat(v, starts) for v in (known.astype(np.int64), base, emitted)]
-                size = np.array(row["lengths"], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["docs"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(size), *map(pa.array, sums),
-                     pa.array(size - sums[0]), pa.array([kinds[a:b] for a, b in zip(starts, ends)], pa.binary())], names)
+                at = np.minimum(np.searchsorted(head, words), len(head) - 1)
+                kind = np.where(head[at] == words, head_class[at], classes)
+                # Words are numbered by bucket, so that a bucket's counts lie together.
+                bucket = (mix(words) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                place = np.empty_like(order)
+                place[order] = np.arange(len(order))
+                tokens = _tokens(row["tokens"])
+                kinds = kind[tokens]
+                # Each text ends with an end, which also comes before the next one's first word.
+                use = np.repeat(~np.array(row["held"], bool), row["lengths"]) & (kinds == classes)
+                own = place[tokens[use]] * width
+                cells, counts = np.unique(np.concatenate([own + np.roll(kinds, 1)[use], own + classes + 1 + np.roll(kinds, -1)[use]]),
+                                          return_counts=True)
+                numbers, sizes = np.unique(cells // width, return_counts=True)
+                named, of = words[order][numbers].view(np.int64), bucket[order][numbers]
+                starts = np.flatnonzero(np.diff(of, prepend=-1))
+                ends, edges = np.append(starts[1:], len(of)), np.append(0, np.cumsum(sizes))
+                cells, counts = (cells % width).astype(np.uint8), counts.astype("<u4")
+                for a, b in zip(starts, ends):
+                    span = slice(edges[a], edges[b])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([of[a]]), *(pa.array([v.tobytes()], pa.binary()) for v in (
+                            named[a:b], sizes[a:b].astype("<u4"), cells[span], counts[span]))],
+                        ["bucket", "words", "sizes", "cells", "counts"])
     return run
 
 
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts by word and cell, in that order, equal ones added."""
+    words, cells, counts = (np.concatenate(column) for column in zip(*parts))
+    order = np.lexsort((cells, words))
+    words, cells, counts = words[order], cells[order], counts[order]
+    first = np.ones(len(words), bool)
+    first[1:] = (words[1:] != words[:-1]) | (cells[1:] != cells[:-1])
+    starts = np.flatnonzero(first)
+    return words[starts], cells[starts], np.add.reduceat(counts, starts)
+
+
+def joined_classes(words: np.ndarray, cells: np.ndarray, counts: np.ndarray, grid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class that each word seen more than once joins.
+
+    ``words`` is sorted; each row holds how often a word has a neighbour of a
+    class, as cells of ``_neighbours``.  ``grid`` counts how often each class
+    follows each; its last class holds the words that have yet to join.
+    """
+    classes = len(grid) - 1
+    starts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+    # Every occurrence has one neighbour before it.
+    seen = np.add.reduceat(np.where(cells <= classes, counts, 0), starts)
+    # Row of a cell: how often its class has each class on that side.
+    beside = np.vstack([grid, grid.T])[:, :classes]
+    gain = np.zeros((len(starts), classes))
+    for at in range(0, len(starts), 1 << 14):
+        part = starts[at:at + (1 << 14)]
+        end = starts[at + (1 << 14)] if at + (1 << 14) < len(starts) else len(words)
+        now = beside[cells[part[0]:end]]
+        gain[at:at + len(part)] = np.add.reduceat(_f(now + counts[part[0]:end, None]) - _f(now), part - part[0], axis=0)
+    # A neighbour before and one after of the class joined count in the same place.
+    own = np.zeros((2, len(starts), classes + 1))
+    own[cells // (classes + 1), np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(words)))), cells % (classes + 1)] = counts
+    before, after = own[:, :, :classes]
+    now = np.diag(grid)[:classes]
+    gain += _f(now + before + after) - _f(now + before) - _f(now + after) + _f(now)
+    for sums in (grid.sum(axis=1)[:classes] + before, grid.sum(axis=0)[:classes] + after):
+        gain -= _f(sums + seen[:, None]) - _f(sums)
+    often = seen > 1
+    return words[starts][often], np.argmax(gain, axis=1)[often]
+
+
+def _joining(grid: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            for row in batch.to_pylist():
+                sizes = np.frombuffer(row["sizes"], "<u4")
+                parts.append((np.repeat(np.frombuffer(row["words"], np.int64), sizes), np.frombuffer(row["cells"], np.uint8),
+                              np.frombuffer(row["counts"], "<u4").astype(np.int64)))
+                held += len(parts[-1][0])
+                if held > HELD_COUNTS:
+                    parts = [_added_up(parts)]
+                    # Counts that stay apart must not be sorted again for each row.
+                    held = -len(parts[0][0])
+        if parts:
+            words, found = joined_classes(*_added_up(parts), grid)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(found, pa.int32())], ["word", "kind"])
+    return run
+
+
+def _classified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as classes, with the sums of its words' counts that the scores need."""
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "emitted", "n_unknown", "classes"]
+    for batch in batches:
+        for row in batch.to_pylist():
+            counts, kind = np.array(row["totals"], np.int64), np.array(row["kinds"], np.uint8)
+            tokens, ends = _tokens(row["tokens"]), np.cumsum(row["lengths"])
+            starts = np.append(0, ends[:-1])
+            known, base = (counts > 0)[tokens], np.log10(counts + 1.0)[tokens]
+            emitted = np.log10(np.maximum(counts, 1.0))[tokens]
+            kinds = kind[tokens].tobytes()
+            sums = [np.add.reduceat(v, starts) for v in (known.astype(np.int64), base, emitted)]
+            size = np.array(row["lengths"], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["docs"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(size), *map(pa.array, sums),
+                 pa.array(size - sums[0]), pa.array([kinds[a:b] for a, b in zip(starts, ends)], pa.binary())], names)
+
+
 def _transitions(kinds: int, end_class: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(kinds * kinds, np.int64)
@@ -205,34 +304,42 @@ def class_model_scores(documents: DataFrame) -> DataFrame:
     totals = stored(asked.groupBy("word").agg(F.sum("count").alias("total")).where("total > 0"), "totals")
     tokens, types, once, twice = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*"), F.count(F.when(F.col("total") == 1, 1)),
                                             F.count(F.when(F.col("total") == 2, 1))).first()
-    top = totals.where("total > 1").orderBy(F.desc("total"), "word").limit(CLUSTERED_WORDS).select("word").toPandas()["word"]
+    top = totals.where("total > 1").orderBy(F.desc("total"), "word").limit(FOUNDING_WORDS).select("word").toPandas()["word"]
     top = top.to_numpy(np.int64).view(np.uint64)
-    head = np.sort(top)
-    head_class = np.zeros(0, np.int64)
-    if len(head):
-        # At most one cell for each pair of clustered words.
+    classes = spark.createDataFrame([], "word long, kind int")
+    if len(top):
+        head = np.sort(top)
+        # At most one cell for each pair of founding words.
         cells = chunks.select("words", "lengths", "held", "tokens").mapInArrow(_head_pairs(head), "pair long, count long")
         cells = cells.groupBy("pair").agg(F.sum("count").alias("count")).toPandas()
         pairs = np.zeros((len(head) + 1) ** 2)
         pairs[cells["pair"].to_numpy(np.int64)] = cells["count"]
         # Clustering starts with the most frequent words.
         order = np.append(np.searchsorted(head, top), len(head))
-        found = exchange_classes(pairs.reshape(len(head) + 1, -1)[np.ix_(order, order)])
+        found, grid = exchange_classes(pairs.reshape(len(head) + 1, -1)[np.ix_(order, order)], CLASSES)
         head_class = np.empty(len(head), np.int64)
         head_class[order[:-1]] = found
-
-    answers = asked.join(totals, "word", "left").groupBy("chunk").agg(F.transform(
-        F.sort_array(F.collect_list(F.struct("place", F.coalesce("total", F.lit(0)).alias("total")))), lambda x: x["total"]).alias("totals"))
-    texts = stored(chunks.select("chunk", "words", "docs", "lengths", "held", "tokens").join(answers, "chunk").drop("chunk").mapInArrow(
-        _classified(head, head_class, CLASSES), "doc_id long, held_out boolean, n_tokens long, n_known long, base double, "
+        buckets = hash_buckets(spark)
+        beside = chunks.select("words", "lengths", "held", "tokens").mapInArrow(
+            _neighbours(head, head_class, CLASSES, buckets), "bucket long, words binary, sizes binary, cells binary, counts binary")
+        joined = beside.repartition(buckets, "bucket").drop("bucket").mapInArrow(_joining(grid), "word long, kind int")
+        founding = spark.createDataFrame(list(zip(top.view(np.int64).tolist(), found.tolist())), "word long, kind int")
+        classes = stored(joined.union(founding), "classes")
+
+    # Words seen once or never share the class after the last.
+    rare = CLASSES
+    known = totals.join(classes, "word", "left").select("word", "total", F.coalesce("kind", F.lit(rare)).alias("kind"))
+    answer = F.struct("place", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("kind", F.lit(rare)).alias("kind"))
+    answers = asked.join(known, "word", "left").groupBy("chunk").agg(F.sort_array(F.collect_list(answer)).alias("answers"))
+    answers = answers.select("chunk", F.col("answers.total").alias("totals"), F.col("answers.kind").alias("kinds"))
+    texts = stored(chunks.select("chunk", "words", "docs", "lengths", "held", "tokens").join(answers, "chunk").drop("chunk", "words").mapInArrow(
+        _classified, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, "
         "emitted double, n_unknown long, classes binary"), "texts")
 
-    kinds = CLASSES + len(COUNT_STEPS) + 1
+    kinds = CLASSES + 1
     # The end of a text comes before the next one's first word.
-    at = int(np.searchsorted(head, END))
-    ends = totals.where(F.col("word") == F.lit(int(END))).first()
-    end_class = int(head_class[at]) if at < len(head) and head[at] == END else CLASSES + int(
-        np.searchsorted(COUNT_STEPS, ends.total if ends else 0, side="right"))
+    ends = classes.where(F.col("word") == F.lit(int(END))).first()
+    end_class = ends.kind if ends else rare
     cells = texts.where("not held_out").select("classes").mapInArrow(_transitions(kinds, end_class), "pair long, count long")
     grid = np.zeros(kinds * kinds)
     for pair, count in cells.groupBy("pair").agg(F.sum("count")).collect():
@@ -243,7 +350,6 @@ def class_model_scores(documents: DataFrame) -> DataFrame:
     share = (sizes + 1) / (sizes.sum() + kinds)
     chance = (grid + kinds * share) / (grid.sum(axis=1, keepdims=True) + kinds)
     # Within its class a word has its share of the class; words seen once and unknown ones divide theirs.
-    rare = CLASSES
     unknown = (once + 1) / (once + 2 * twice + 2)
     size = np.maximum(sizes, 1)
     size[rare] = max(once, 1) / (1 - unknown) if once else 1.0
