@@ -201,9 +201,14 @@ def joined_classes(words: np.ndarray, cells: np.ndarray, counts: np.ndarray, gri
     follows each; its last class holds the words that have yet to join.
     """
     classes = len(grid) - 1
-    starts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+    starts = np.flatnonzero(np.diff(words, prepend=words[0] - 1))
     # Every occurrence has one neighbour before it.
     seen = np.add.reduceat(np.where(cells <= classes, counts, 0), starts)
+    often = np.repeat(seen > 1, np.diff(np.append(starts, len(words))))
+    words, cells, counts, seen = words[often], cells[often], counts[often], seen[seen > 1]
+    if not len(words):
+        return words, words
+    starts = np.flatnonzero(np.diff(words, prepend=words[0] - 1))
     # Row of a cell: how often its class has each class on that side.
     beside = np.vstack([grid, grid.T])[:, :classes]
     gain = np.zeros((len(starts), classes))
@@ -220,8 +225,7 @@ def joined_classes(words: np.ndarray, cells: np.ndarray, counts: np.ndarray, gri
     gain += _f(now + before + after) - _f(now + before) - _f(now + after) + _f(now)
     for sums in (grid.sum(axis=1)[:classes] + before, grid.sum(axis=0)[:classes] + after):
         gain -= _f(sums + seen[:, None]) - _f(sums)
-    often = seen > 1
-    return words[starts][often], np.argmax(gain, axis=1)[often]
+    return words[starts], np.argmax(gain, axis=1)
 
 
 def _joining(grid: np.ndarray):
