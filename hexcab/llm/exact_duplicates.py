@@ -43,13 +43,14 @@ def exact_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     recipes = stored(chunk_recipes(documents), "recipes")
     # Short identifiers serve once the store shows that each names one chunk.
+    # Equal recipes then mean equal texts.
     unclear = chunk_store(recipes).groupBy("short").count().where("count > 1")
     identifier = "full" if not unclear.isEmpty() else "short"
     listed = recipes.select("doc_id", "n_chars", "text_sha256", F.col(f"chunks.{identifier}").alias("recipe"))
     best = F.min(F.struct((-F.col("n_chars")).alias("order"), F.col("doc_id").isNull().alias("unnamed"), "doc_id"))
-    groups = listed.groupBy("recipe", "text_sha256").agg(best.alias("best"), F.count("*").alias("group_size"))
-    groups = groups.select("recipe", "text_sha256", F.col("best.doc_id").alias("keep_id"), "group_size")
-    return listed.join(groups, ["recipe", "text_sha256"]).select(
+    groups = listed.groupBy("recipe").agg(best.alias("best"), F.count("*").alias("group_size"))
+    groups = groups.select("recipe", F.col("best.doc_id").alias("keep_id"), "group_size")
+    return listed.join(groups, "recipe").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
