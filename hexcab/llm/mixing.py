@@ -1,14 +1,15 @@
 """Mix document sources to target weights by weighted fair queueing.
 
-Documents of a source are shuffled by a hash of their id.  Each gets a virtual
-finish time: the words its source has sent by then, divided by the source's
-target.  Sorted by that time, the sources interleave in proportion to their
-targets, and the budget is spent when the time reaches 1.
+Documents of a source are shuffled by a hash of their id.  Each reading of a
+document gets a virtual finish time: the words its source has sent by then,
+divided by the source's target.  Sorted by that time, the sources interleave in
+proportion to their targets.  The targets add up to the budget, so it is spent
+when the time reaches 1, and the mix ends there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import WORD_PATTERN, read_documents, running_total, stored
@@ -45,14 +46,15 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, budget_share=BUDGET_SHARE,
                         F.when(full, F.col("most")).otherwise(level * F.col("weight")).cast("double").alias("target"))
 
 
-def mix_plan(documents: DataFrame, weights=WEIGHTS, budget_share=BUDGET_SHARE, passes=MOST_PASSES) -> DataFrame:
-    """How many words of each document the mix takes, in the order of the mix.
+def mix_readings(documents: DataFrame, weights=WEIGHTS, budget_share=BUDGET_SHARE, passes=MOST_PASSES) -> DataFrame:
+    """When each document is read, and how many words each reading gives.
 
-    Returns doc_id, size (words), source_size, target (of its source), taken
-    and finish (virtual finish time of the first pass).  A source that has too
-    little is read again, up to ``passes`` times; the document that reaches
-    the target is taken in part.  Missing and blank texts have size 0 and give
-    nothing; a missing source is a source of its own.
+    Returns doc_id, size (words), source_size, target (of its source) and
+    readings, one for each pass over the source: finish (virtual finish time)
+    and taken.  A reading that ends by time 1 is taken whole, the one under way
+    at that time in part, later ones not at all.  Missing and blank texts have
+    size 0 and give nothing; a missing source is a source of its own.  Repeated
+    rows are read as often as they come.
     """
     sizes = documents.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN))
                              .cast("long").alias("size"))
@@ -63,23 +65,40 @@ def mix_plan(documents: DataFrame, weights=WEIGHTS, budget_share=BUDGET_SHARE, p
                            [F.col("shuffled"), F.col("doc_id"), F.col("size")], "size", "before")
     rows = placed.join(F.broadcast(targets) if targets.count() < 10_000 else targets,
                        F.col("source").eqNullSafe(F.col("_source")))
-    taken = sum((F.greatest(F.lit(0), F.least(F.col("size"), F.floor("target") - turn * F.col("source_size") - F.col("before")))
-                 for turn in range(passes)), F.lit(0))
-    finish = F.when(F.col("target") > 0, (F.col("before") + F.col("size")) / F.col("target")).otherwise(F.lit(0.0))
-    return (rows.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), finish.alias("finish"))
+
+    def reading(turn: int) -> Column:
+        sent = turn * F.col("source_size") + F.col("before")
+        finish = F.when(F.col("target") > 0, (sent + F.col("size")) / F.col("target")).otherwise(F.lit(0.0))
+        taken = F.when(finish <= 1, F.col("size")).otherwise(F.greatest(F.lit(0), F.floor("target") - sent))
+        return F.struct(finish.alias("finish"), taken.cast("long").alias("taken"))
+
+    return rows.select("doc_id", "size", "source_size", "target", F.array(*map(reading, range(passes))).alias("readings"))
+
+
+def mix_plan(documents: DataFrame, weights=WEIGHTS, budget_share=BUDGET_SHARE, passes=MOST_PASSES) -> DataFrame:
+    """How many words of each document the mix takes, in the order of the first readings.
+
+    Returns doc_id, size, source_size and target as ``mix_readings`` does,
+    taken (over all readings) and finish (of the first).
+    """
+    taken = F.aggregate("readings.taken", F.lit(0).cast("long"), lambda total, words: total + words)
+    return (mix_readings(documents, weights, budget_share, passes)
+            .select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.col("readings")[0]["finish"].alias("finish"))
             .orderBy("finish", "doc_id"))
 
 
 def mixed_documents(documents: DataFrame, weights=WEIGHTS, budget_share=BUDGET_SHARE, passes=MOST_PASSES) -> DataFrame:
-    """The rows of ``documents`` that the mix takes, once for each pass that takes them.
+    """The rows of ``documents`` in the order of the mix, once for each reading.
 
     All columns are kept.  A document of which the mix needs only a part is
-    given whole.  Documents without words are left out.
+    given whole.  Documents without words are left out.  Rows that repeat a
+    doc_id are all read as often as the one that is read most.
     """
-    plan = mix_plan(documents, weights, budget_share, passes).where("taken > 0")
-    turns = plan.select(F.col("doc_id").alias("_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_turns"))
-    rows = documents.join(turns.groupBy("_id").agg(F.max("_turns").alias("_turns")), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return rows.withColumn("_turn", F.explode(F.sequence(F.lit(1), "_turns"))).select(*[documents[c] for c in documents.columns])
+    used = F.filter("readings", lambda r: r["taken"] > 0)
+    plan = mix_readings(documents, weights, budget_share, passes).select(F.col("doc_id").alias("_id"), used.alias("_used"))
+    plan = plan.groupBy("_id").agg(F.max_by("_used", F.size("_used")).alias("_used"))
+    rows = documents.join(plan, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_finish", F.explode("_used.finish"))
+    return rows.orderBy("_finish", "_id").select(*[documents[c] for c in documents.columns])
 
 
 def source_mix(spark, folder: str) -> DataFrame:
