@@ -85,13 +85,19 @@ def pickup_date(ts: str = "pickup_datetime") -> Column:
 
 # Mean radius of the earth.
 EARTH_MILES = 3959.0
+EARTH_METRES = 6_371_000.0
 
 
-def miles_between(latitude: Column, longitude: Column, to_latitude: Column, to_longitude: Column) -> Column:
-    """Great-circle distance between two points given in degrees."""
+def arc_between(latitude: Column, longitude: Column, to_latitude: Column, to_longitude: Column) -> Column:
+    """Angle between two points given in degrees, as seen from the earth's centre, in radians."""
     north, east = F.radians(to_latitude - latitude) / 2, F.radians(to_longitude - longitude) / 2
     chord = F.pow(F.sin(north), 2) + F.cos(F.radians(latitude)) * F.cos(F.radians(to_latitude)) * F.pow(F.sin(east), 2)
-    return 2 * EARTH_MILES * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    return 2 * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+
+
+def miles_between(latitude: Column, longitude: Column, to_latitude: Column, to_longitude: Column) -> Column:
+    """Great-circle distance between two points given in degrees."""
+    return EARTH_MILES * arc_between(latitude, longitude, to_latitude, to_longitude)
 
 
 # The validity rules as SQL text, for engines that run the same tables.
