@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cells import with_cell
 from ..functions.trips import pickup_date
-from ..operators import cleaning, daily, enrichment, graph, hot_spots, models, popularity, sketches, stands, summaries, timelines
+from ..operators import cleaning, daily, enrichment, fleet, graph, hot_spots, models, popularity, sketches, stands, summaries, timelines
 from ..session import fresh_path, table_path
 from ..sources import exports, landing
 from ..sources.tables import read_table
@@ -410,6 +410,11 @@ def nearest_busy_stands(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stands.nearest_busy_stands(enrichment.add_pickup_hexagon(clean_green(spark, sf_dir, keep=("trip_id",))))
 
 
+def plan_daily_cabs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How few cabs could have driven each day's trips, and which trips each would take."""
+    return fleet.plan_daily_cabs(clean_green(spark, sf_dir, keep=("trip_id",)))
+
+
 def pickup_hot_spots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stands, stretches of street and other spots of any shape where many trips start close together."""
     return hot_spots.pickup_hot_spots(clean_green(spark, sf_dir, keep=("trip_id",)))
