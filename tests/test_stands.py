@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import math
 import random
+import re
 
 from hexcab.operators import stands, timelines
 
@@ -43,6 +44,12 @@ def test_nearest_stands_match_a_search_over_all(spark):
     assert got == expected
 
 
+def test_stands_are_sorted_once_for_each_square_and_trip(spark, capsys):
+    rows = [(n, 40.7, -73.9, 40.7, -73.9, f"c{n % 5}") for n in range(20)]
+    stands.nearest_busy_stands(spark.createDataFrame(rows, DDL)).explain()
+    assert len(re.findall(r"array_sort\(|sort_array\(", capsys.readouterr().out)) == 2
+
+
 def test_no_trips_have_no_stands(spark):
     assert stands.nearest_busy_stands(spark.createDataFrame([], DDL)).count() == 0
 
