@@ -47,7 +47,10 @@ def test_nearest_stands_match_a_search_over_all(spark):
 def test_stands_are_sorted_once_for_each_square_and_trip(spark, capsys):
     rows = [(n, 40.7, -73.9, 40.7, -73.9, f"c{n % 5}") for n in range(20)]
     stands.nearest_busy_stands(spark.createDataFrame(rows, DDL)).explain()
-    assert len(re.findall(r"array_sort\(|sort_array\(", capsys.readouterr().out)) == 2
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"array_sort\(|sort_array\(", plan)) == 2
+    # A filter with the sorting in it would run for each trip, before squares are told apart.
+    assert not re.search(r"Filter .*(array_sort|sort_array)\(", plan)
 
 
 def test_no_trips_have_no_stands(spark):
