@@ -82,6 +82,23 @@ def test_repeated_passages(documents, texts):
         assert r.n_spans == len(re.findall(b"\x01+", gone.astype(np.uint8).tobytes()))
 
 
+def test_repeated_words_are_counted_in_short_passages(spark):
+    from hexcab.llm.repeated_passages import without_repeated_passages
+
+    # Made-up texts; all words are short, so that 50 of them have less than 400 bytes.
+    texts = [[f"{n}w{i}" for i in range(150)] for n in range(12)]
+    for n in range(6):
+        # Two texts share a passage of 47 to 52 words, broken into lines in one of them.
+        texts[2 * n][20:20] = texts[2 * n + 1][60:107 + n]
+    texts.append(texts[0][:70] + ["x"] + texts[0][:60])
+    texts += [texts[5], ["one"] * 80, ["one"] * 49, []]
+    seen = collections.Counter(tuple(t[i:i + 50]) for t in texts for i in range(len(t) - 49))
+    rows = [(n, ("\n " if n % 2 else " ").join(t)) for n, t in enumerate(texts)]
+    found = {r.doc_id: r.n_repeated_words for r in without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {n: len({i + k for i in range(len(t) - 49) if seen[tuple(t[i:i + 50])] > 1 for k in range(50)}) for n, t in enumerate(texts)}
+    assert found[6] == found[7] == 50 and found[2] == 0
+
+
 def test_personal_data_adds_numbers_that_touch(documents):
     from hexcab.llm.personal_data import personal_data_spans
 
